@@ -84,6 +84,27 @@ def exact_mean(c: Column | str, scale: int = PRODUCT_SCALE) -> Column:
     return F.try_divide(exact_sum(c, scale), F.count(c).cast("double"))
 
 
+# Factors of an exact product: values with at most 6 decimals and 12 (13)
+# integer digits, so their product fits DECIMAL(38, 12) without rounding.
+FACTOR_TYPE = DecimalType(18, 6)
+SUMMED_FACTOR_TYPE = DecimalType(19, 6)
+
+
+def as_factor(c: Column | str, summed: bool = False) -> Column:
+    """A double as an exact decimal factor (its shortest decimal form)."""
+    return _col(c).cast(SUMMED_FACTOR_TYPE if summed else FACTOR_TYPE)
+
+
+def exact_factor_sum(c: Column | str) -> Column:
+    """Sum of a column as an exact decimal factor (kept decimal)."""
+    return F.sum(as_factor(c)).cast(SUMMED_FACTOR_TYPE)
+
+
+def round_decimal_sum(c: Column | str, places: int) -> Column:
+    """Sum of exact decimal products, rounded half away from zero, as double."""
+    return F.round(F.sum(_col(c)), places).cast("double")
+
+
 def percent_of(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """``round(part / whole * 100, places)``; NULL when whole is 0 or NULL."""
     return F.round(F.try_divide(_col(part), _col(whole)) * F.lit(100.0), places)

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import exact_sum, round_half_up
+from ledgerlake.functions import as_factor, exact_factor_sum, exact_sum, round_decimal_sum, round_half_up
 from ledgerlake.functions.numeric import PRODUCT_SCALE
 from ledgerlake.operators.prices import clean_close, resolve_bars
 
@@ -316,27 +316,32 @@ def carried_prices(bars: DataFrame) -> DataFrame:
 
 
 def _held_quantities(positions: DataFrame) -> DataFrame:
-    """Quantity per portfolio and ticker (exact), with the lot count."""
+    """Quantity per portfolio and ticker as an exact decimal, with the lot count."""
     return (
         positions.where(F.col("quantity").isNotNull())
         .groupBy("portfolio_id", "ticker")
-        .agg(exact_sum("quantity", PRODUCT_SCALE).alias("_q"), F.count(F.lit(1)).alias("_n"))
+        .agg(exact_factor_sum("quantity").alias("_q"), F.count(F.lit(1)).alias("_n"))
     )
 
 
 def _valued_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Held quantity times carried price, as exact decimal products.
+
+    Values are exact (``sum_i(q_i) * p`` equals ``sum_i(q_i * p)`` in
+    decimals), so merging lots first changes no digit of any total.
+    """
     held = _held_quantities(positions)
     prices = carried_prices(bars).where(F.col("price").isNotNull())
-    return held.join(prices, "ticker", "inner").withColumn("_v", F.col("_q") * F.col("price"))
+    return held.join(prices, "ticker", "inner").withColumn("_v", F.col("_q") * as_factor("price"))
 
 
 def portfolio_value_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each portfolio's market value on every trading date (today's lots)."""
     v = _valued_history(positions, bars)
     g = v.groupBy("portfolio_id", "date").agg(
-        exact_sum("_v", PRODUCT_SCALE).alias("_s"), F.sum("_n").alias("priced_lots")
+        round_decimal_sum("_v", 2).alias("market_value"), F.sum("_n").alias("priced_lots")
     )
-    return g.select("portfolio_id", "date", round_half_up("_s", 2).alias("market_value"), "priced_lots")
+    return g.select("portfolio_id", "date", "market_value", "priced_lots")
 
 
 def sector_exposure_history(positions: DataFrame, bars: DataFrame, securities: DataFrame) -> DataFrame:
@@ -350,8 +355,7 @@ def sector_exposure_history(positions: DataFrame, bars: DataFrame, securities: D
     by_sector = (
         v.join(sectors, "ticker", "left")
         .groupBy("portfolio_id", "date", "sector")
-        .agg(exact_sum("_v", PRODUCT_SCALE).alias("_s"))
-        .withColumn("sector_market_value", round_half_up("_s", 2))
+        .agg(round_decimal_sum("_v", 2).alias("sector_market_value"))
     )
     totals = portfolio_value_history(positions, bars).select(
         F.col("portfolio_id").alias("_pid"), F.col("date").alias("_date"), F.col("market_value").alias("portfolio_value")

@@ -1,0 +1,6 @@
+-- stream_ingest_market_prices: reference SQL (DuckDB dialect) over the raw input tables,
+-- used by the tests to check the Spark job of the same name.
+WITH bars AS (
+    SELECT * REPLACE (CASE WHEN isnan(close) THEN NULL ELSE close END AS close) FROM market_prices
+)
+SELECT DISTINCT * FROM bars

@@ -13,9 +13,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import exposure, marts, performance, prices, valuation
-from ledgerlake.plans.refresh import Refresh, RefreshOptions
+from ledgerlake.operators import (
+    approximate,
+    exposure,
+    holdings,
+    marts,
+    performance,
+    prices,
+    quality,
+    valuation,
+)
+from ledgerlake.plans.refresh import Refresh, RefreshOptions, full_refresh
 from ledgerlake.plans.workspace import new_run_root
+from ledgerlake.sources import ingest
+from ledgerlake.sources.storage import read_table, write_table
 from ledgerlake.sources.inputs import (
     ESG_SCORES,
     HOLDINGS,
@@ -26,6 +37,9 @@ from ledgerlake.sources.inputs import (
 )
 
 VALUATION_DATE = dt.date(2024, 12, 31)
+# Reporting date and load time of the daily refresh used by the jobs.
+REPORT_DATE = dt.date(2025, 6, 30)
+LOAD_TIME = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 # ---------------------------------------------------------------------------
@@ -288,3 +302,179 @@ def rolling_volatility_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def ticker_return_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per ticker statistics of the daily returns."""
     return performance.ticker_return_summary(_returns(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Holdings reports
+# ---------------------------------------------------------------------------
+
+
+def ticker_holders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per priced ticker: portfolios, lots, net quantity and value held."""
+    return holdings.ticker_holders(_positions(spark, source_dir))
+
+
+def pnl_by_sector_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unrealised P&L of each portfolio by sector."""
+    return holdings.pnl_by_sector(_positions(spark, source_dir), marts.dim_security(_master(spark, source_dir)))
+
+
+def concentration_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Herfindahl concentration and effective number of holdings."""
+    return holdings.concentration_index(_weights(spark, source_dir))
+
+
+def top_holdings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest tickers of each portfolio."""
+    return holdings.top_holdings(_weights(spark, source_dir), 10)
+
+
+def firmwide_exposure_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Firm-wide value by sector and country with subtotals."""
+    return holdings.firmwide_exposure_cube(
+        _positions(spark, source_dir), marts.dim_security(_master(spark, source_dir))
+    )
+
+
+def currency_mismatch_lots_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lots whose currency differs from their security's."""
+    return holdings.currency_mismatch_lots(_holdings(spark, source_dir), _master(spark, source_dir))
+
+
+def reference_data_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priced lots and value lacking a master record or an ESG score."""
+    return holdings.reference_data_coverage(
+        _weights(spark, source_dir), _master(spark, source_dir), _scores(spark, source_dir)
+    )
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+# ---------------------------------------------------------------------------
+
+
+def validate_holdings_job(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Typed holdings split into a valid table and a quarantine table.
+
+    Both are stored; the result is every row with its ``reason``.  In strict
+    mode the job stops before storing anything if a number is malformed.
+    """
+    checked = quality.validate_holdings(_holdings(spark, source_dir))
+    if strict:
+        bad = quality.bad_number_count(checked).first()["bad_numbers"]
+        if bad:
+            raise ValueError(f"{bad} holdings rows have a malformed quantity or price")
+    root = new_run_root(spark, "validate_holdings")
+    write_table(checked.where(checked["reason"].isNull()).drop("reason"), root, "silver", "holdings_typed")
+    write_table(checked.where(checked["reason"].isNotNull()), root, "silver", "holdings_quarantine")
+    valid = read_table(spark, root, "silver", "holdings_typed")
+    quarantined = read_table(spark, root, "silver", "holdings_quarantine")
+    return valid.selectExpr("*", "CAST(NULL AS STRING) AS reason").unionByName(quarantined)
+
+
+def validate_market_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted bars (one per ticker and date) and quarantined bars, stored."""
+    checked = quality.validate_market_prices(_bars(spark, source_dir))
+    root = new_run_root(spark, "validate_market_prices")
+    write_table(checked.where(checked["reason"].isNull()).drop("reason"), root, "bronze", "market_prices_accepted")
+    write_table(checked.where(checked["reason"].isNotNull()), root, "bronze", "market_prices_quarantine")
+    accepted = read_table(spark, root, "bronze", "market_prices_accepted")
+    quarantined = read_table(spark, root, "bronze", "market_prices_quarantine")
+    return accepted.selectExpr("*", "CAST(NULL AS STRING) AS reason").unionByName(quarantined)
+
+
+def unpriced_lots_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lots that no bar prices, with a likely intended ticker."""
+    return quality.unpriced_lots(_holdings(spark, source_dir), _bars(spark, source_dir))
+
+
+def security_master_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickers with several master records and their sectors."""
+    return quality.security_master_conflicts(_master(spark, source_dir))
+
+
+def price_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticker-dates whose close was corrected by a later delivery."""
+    return quality.price_corrections(_bars(spark, source_dir))
+
+
+def late_price_bars_job(spark: SparkSession, source_dir: str, max_lag_days: int = 3) -> DataFrame:
+    """Bars loaded more than three days after their date."""
+    return quality.late_price_bars(_bars(spark, source_dir), max_lag_days)
+
+
+def stale_prices_job(spark: SparkSession, source_dir: str, max_age_days: int = 5) -> DataFrame:
+    """Tickers whose last bar before the reporting date is too old."""
+    return quality.stale_prices(_bars(spark, source_dir), _holdings(spark, source_dir), REPORT_DATE, max_age_days)
+
+
+def price_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of trading days on which a ticker has no bar."""
+    return quality.price_gaps(_bars(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Approximate aggregates
+# ---------------------------------------------------------------------------
+
+
+def approx_holders_per_ticker_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct portfolios per ticker (HyperLogLog++)."""
+    return approximate.approx_holders_per_ticker(_holdings(spark, source_dir))
+
+
+def approx_return_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate percentiles of each ticker's daily return."""
+    return approximate.approx_return_quantiles(_returns(spark, source_dir))
+
+
+def approx_portfolio_var_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate one-day 95% VaR per portfolio."""
+    return approximate.approx_portfolio_var(_daily_performance(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Ingestion and the refresh
+# ---------------------------------------------------------------------------
+
+
+def ingest_market_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze market_prices: a trailing year of bars for all tickers, stamped.
+
+    Also stores the per-ticker row audit of the load beside the table.
+    """
+    bars = ingest.read_bar_files(spark, f"{source_dir.rstrip('/')}/{MARKET_PRICES}.parquet")
+    tickers = bars.select("ticker").distinct()
+    loaded = ingest.ingest_market_prices(bars, tickers, REPORT_DATE, 12, LOAD_TIME)
+    root = new_run_root(spark, "ingest_market_prices")
+    write_table(loaded, root, "bronze", MARKET_PRICES)
+    stored = read_table(spark, root, "bronze", MARKET_PRICES)
+    write_table(ingest.price_row_counts(stored), root, "bronze", "market_prices_audit")
+    return stored
+
+
+def adjust_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split- and dividend-adjusted bars."""
+    return ingest.adjust_prices(_bars(spark, source_dir))
+
+
+def stamp_ingestion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bars re-stamped with one load time."""
+    return ingest.stamp_ingestion(_bars(spark, source_dir), LOAD_TIME)
+
+
+def price_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load audit: bars delivered per ticker."""
+    return ingest.price_row_counts(_bars(spark, source_dir))
+
+
+def refresh_options() -> RefreshOptions:
+    """The refresh parameters used by the jobs: all tickers, a trailing
+    year to the reporting date, one load time."""
+    return RefreshOptions(as_of=REPORT_DATE, months=12, at=LOAD_TIME)
+
+
+def full_refresh_job(spark: SparkSession, source_dir: str, dedup: bool = False) -> DataFrame:
+    """Rebuild all eighteen tables from the raw inputs into a fresh root."""
+    opts = RefreshOptions(as_of=REPORT_DATE, months=12, at=LOAD_TIME, dedup=dedup)
+    return full_refresh(spark, read_inputs(spark, source_dir), new_run_root(spark, "full_refresh"), opts)
