@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import nan_to_null, parse_number, trim_space
+from ledgerlake.functions.dates import utc_epoch_day
 from ledgerlake.functions.numeric import NUMBER_PATTERN
 from ledgerlake.operators.performance import market_calendar
 
@@ -135,16 +136,12 @@ def price_corrections(bars: DataFrame) -> DataFrame:
     )
 
 
-MICROS_PER_DAY = 86_400_000_000
-
-
 def load_lag_days(date_col: str = "date", loaded_col: str = "ingestion_timestamp") -> F.Column:
     """Calendar days from a trading date to the UTC date of its load.
 
     Computed from epoch days, so it does not depend on the session time zone.
     """
-    utc_day = F.floor(F.unix_micros(F.col(loaded_col)) / F.lit(MICROS_PER_DAY))
-    return (utc_day - F.unix_date(F.col(date_col))).cast("int")
+    return (utc_epoch_day(loaded_col) - F.unix_date(F.col(date_col))).cast("int")
 
 
 def late_price_bars(bars: DataFrame, max_lag_days: int = 3) -> DataFrame:
