@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import as_factor, exact_factor_sum, exact_sum, round_decimal_sum, round_half_up
-from ledgerlake.functions.numeric import PRODUCT_SCALE
+from ledgerlake.functions.numeric import PRODUCT_SCALE, fixed_point_sum
 from ledgerlake.operators.prices import clean_close, resolve_bars
 
 ATTRIBUTION_COLUMNS = [
@@ -85,7 +85,7 @@ def portfolio_daily_performance(returns: DataFrame, weights: DataFrame) -> DataF
     a NULL return.  It cannot be rebuilt from the rounded attribution rows.
     """
     c = _holding_contributions(returns, weights)
-    daily = c.groupBy("portfolio_id", "date").agg(exact_sum("_c", PRODUCT_SCALE).alias("_s"))
+    daily = c.groupBy("portfolio_id", "date").agg(fixed_point_sum("_c").alias("_s"))
     return daily.select("portfolio_id", "date", round_half_up("_s", 4).alias("portfolio_return_pct"))
 
 
@@ -94,7 +94,7 @@ def top_contributors(returns: DataFrame, weights: DataFrame, k: int = 5) -> Data
     c = _holding_contributions(returns, weights).where(F.col("portfolio_id").isNotNull())
     per_ticker = (
         c.groupBy("portfolio_id", "ticker")
-        .agg(exact_sum("_c", PRODUCT_SCALE).alias("_s"))
+        .agg(fixed_point_sum("_c").alias("_s"))
         .where(F.col("_s").isNotNull())
         .withColumn("contribution_pct", round_half_up("_s", 4))
     )
