@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import (
     approximate,
+    clustering,
     exposure,
     holdings,
     marts,
@@ -24,7 +25,7 @@ from ledgerlake.operators import (
     valuation,
 )
 from ledgerlake.plans.refresh import Refresh, RefreshOptions, full_refresh
-from ledgerlake.plans.workspace import new_run_root
+from ledgerlake.plans.workspace import new_run_root, shared_folder
 from ledgerlake.sources import ingest
 from ledgerlake.sources.storage import read_table, write_table
 from ledgerlake.sources.inputs import (
@@ -478,3 +479,27 @@ def full_refresh_job(spark: SparkSession, source_dir: str, dedup: bool = False)
     """Rebuild all eighteen tables from the raw inputs into a fresh root."""
     opts = RefreshOptions(as_of=REPORT_DATE, months=12, at=LOAD_TIME, dedup=dedup)
     return full_refresh(spark, read_inputs(spark, source_dir), new_run_root(spark, "full_refresh"), opts)
+
+
+# ---------------------------------------------------------------------------
+# Behaviour groups and estimates
+# ---------------------------------------------------------------------------
+
+
+def ticker_correlation_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of tickers whose daily returns are correlated above 0.8."""
+    shared_folder(spark)
+    return clustering.ticker_correlation_clusters(_returns(spark, source_dir), 120, 0.8)
+
+
+def return_regime_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behaviour group of each ticker from return, volatility and drawdown."""
+    return clustering.return_regime_clusters(_returns(spark, source_dir))
+
+
+def esg_score_imputation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported or estimated ESG score for every held, priced ticker."""
+    held = _positions(spark, source_dir).select("ticker")
+    return clustering.esg_score_imputation(
+        marts.dim_security(_master(spark, source_dir)), _returns(spark, source_dir), _scores(spark, source_dir), held
+    )
