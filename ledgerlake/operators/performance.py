@@ -9,8 +9,8 @@ Scale notes.  Attribution is a many-to-many join of lots and dates on ticker
 (lots x trading days rows).  Portfolio-level series never materialise it:
 weights are first summed per portfolio and ticker, which is exact because
 ``sum_i(r * w_i) = r * sum_i(w_i)``, so the join grows with distinct holdings
-rather than with lots.  Heavily held tickers are handled by adaptive
-execution, which splits their join partitions.
+rather than with lots.  Tickers held by a large share of all lots are spread
+over several tasks by :mod:`ledgerlake.operators.skew` before the date join.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import as_factor, exact_factor_sum, exact_sum, round_decimal_sum, round_half_up
 from ledgerlake.functions.numeric import PRODUCT_SCALE, fixed_point_sum
 from ledgerlake.operators.prices import clean_close, resolve_bars
+from ledgerlake.operators.skew import split_hot_keys_join
 
 ATTRIBUTION_COLUMNS = [
     "lot_id",
@@ -48,7 +49,7 @@ def performance_attribution(returns: DataFrame, weights: DataFrame) -> DataFrame
     """
     lots = weights.select("lot_id", "portfolio_id", "ticker", "weight_pct")
     r = returns.select("ticker", "date", "daily_return_pct")
-    pairs = lots.join(r, "ticker", "inner")
+    pairs = split_hot_keys_join(lots, r, "ticker", ["lot_id", "portfolio_id"])
     out = pairs.withColumn(
         "contribution_pct",
         round_half_up(_contribution(F.col("daily_return_pct"), F.col("weight_pct")), 4),
@@ -71,7 +72,7 @@ def _holding_contributions(returns: DataFrame, weights: DataFrame) -> DataFrame:
     """(portfolio_id, ticker, date, contribution) over merged holdings."""
     h = holding_weights(weights)
     r = returns.select("ticker", "date", "daily_return_pct")
-    return h.join(r, "ticker", "inner").withColumn(
+    return split_hot_keys_join(h, r, "ticker", ["portfolio_id"]).withColumn(
         "_c", _contribution(F.col("daily_return_pct"), F.col("weight_pct"))
     )
 
@@ -332,7 +333,8 @@ def _valued_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """
     held = _held_quantities(positions)
     prices = carried_prices(bars).where(F.col("price").isNotNull())
-    return held.join(prices, "ticker", "inner").withColumn("_v", F.col("_q") * as_factor("price"))
+    joined = split_hot_keys_join(held, prices, "ticker", ["portfolio_id"])
+    return joined.withColumn("_v", F.col("_q") * as_factor("price"))
 
 
 def portfolio_value_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
