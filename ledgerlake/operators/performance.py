@@ -329,12 +329,15 @@ def _valued_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """Held quantity times carried price, as exact decimal products.
 
     Values are exact (``sum_i(q_i) * p`` equals ``sum_i(q_i * p)`` in
-    decimals), so merging lots first changes no digit of any total.
+    decimals), so merging lots first changes no digit of any total.  Prices
+    are turned into decimals once per ticker and date, before the join.
     """
     held = _held_quantities(positions)
-    prices = carried_prices(bars).where(F.col("price").isNotNull())
+    prices = carried_prices(bars).where(F.col("price").isNotNull()).select(
+        "ticker", "date", as_factor("price").alias("_p")
+    )
     joined = split_hot_keys_join(held, prices, "ticker", ["portfolio_id"])
-    return joined.withColumn("_v", F.col("_q") * as_factor("price"))
+    return joined.withColumn("_v", F.col("_q") * F.col("_p"))
 
 
 def portfolio_value_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -350,29 +353,29 @@ def sector_exposure_history(positions: DataFrame, bars: DataFrame, securities: D
     """Per portfolio, date and sector: value and share of the valued history.
 
     ``securities`` is one record per ticker (the security dimension); lots
-    of unknown tickers fall under a NULL sector.
+    of unknown tickers fall under a NULL sector.  The valued history is
+    joined once: sector sums are kept as exact decimals, and the portfolio
+    total of a date is the exact sum of its sector sums.
     """
     v = _valued_history(positions, bars)
     sectors = securities.select("ticker", "sector")
     by_sector = (
         v.join(sectors, "ticker", "left")
         .groupBy("portfolio_id", "date", "sector")
-        .agg(round_decimal_sum("_v", 2).alias("sector_market_value"))
-    )
-    totals = portfolio_value_history(positions, bars).select(
-        F.col("portfolio_id").alias("_pid"), F.col("date").alias("_date"), F.col("market_value").alias("portfolio_value")
+        .agg(F.sum("_v").alias("_s"))
     )
-    joined = by_sector.join(
-        totals,
-        by_sector["portfolio_id"].eqNullSafe(totals["_pid"]) & (by_sector["date"] == totals["_date"]),
-        "inner",
+    total = F.sum("_s").over(Window.partitionBy("portfolio_id", "date"))
+    out = by_sector.select(
+        "portfolio_id",
+        "date",
+        "sector",
+        F.round("_s", 2).cast("double").alias("sector_market_value"),
+        F.round(total, 2).cast("double").alias("portfolio_value"),
     )
     pct = round_half_up(
         F.try_divide(F.col("sector_market_value"), F.col("portfolio_value")) * F.lit(100.0), 2
     )
-    return joined.select(
-        "portfolio_id", "date", "sector", "sector_market_value", "portfolio_value", pct.alias("sector_weight_pct")
-    )
+    return out.withColumn("sector_weight_pct", pct)
 
 
 def value_based_daily_returns(history: DataFrame) -> DataFrame:
