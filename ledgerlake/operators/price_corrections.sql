@@ -4,7 +4,7 @@ WITH bars AS (
     SELECT * REPLACE (CASE WHEN isnan(close) THEN NULL ELSE close END AS close) FROM market_prices
 )
 SELECT ticker, date, count(*) AS deliveries,
-       arg_min(close, ingestion_timestamp) AS first_close, arg_max(close, ingestion_timestamp) AS final_close,
+       first(close ORDER BY ingestion_timestamp ASC) AS first_close, first(close ORDER BY ingestion_timestamp DESC) AS final_close,
        min(ingestion_timestamp) AS first_loaded, max(ingestion_timestamp) AS last_loaded
 FROM bars GROUP BY ticker, date
 HAVING count(DISTINCT close) + max(CASE WHEN close IS NULL THEN 1 ELSE 0 END) >= 2
