@@ -80,7 +80,7 @@ class Build:
     raw: str | None = None  # raw input a bronze build loads
 
 
-def _reference(df: DataFrame, opts: RefreshOptions) -> DataFrame:
+def _distinct_if_dedup(df: DataFrame, opts: RefreshOptions) -> DataFrame:
     return df.distinct() if opts.dedup else df
 
 
@@ -110,19 +110,19 @@ BUILDS: tuple[Build, ...] = (
         "silver",
         "sector_exposure",
         (("silver", "portfolio_weights"), ("bronze", SECURITY_MASTER)),
-        lambda o, w, m: exposure.sector_exposure(w, _reference(m, o)),
+        lambda o, w, m: exposure.sector_exposure(w, _distinct_if_dedup(m, o)),
     ),
     Build(
         "silver",
         "country_exposure",
         (("silver", "portfolio_weights"), ("bronze", SECURITY_MASTER)),
-        lambda o, w, m: exposure.country_exposure(w, _reference(m, o)),
+        lambda o, w, m: exposure.country_exposure(w, _distinct_if_dedup(m, o)),
     ),
     Build(
         "silver",
         "portfolio_esg_score",
         (("silver", "portfolio_weights"), ("bronze", ESG_SCORES)),
-        lambda o, w, s: exposure.portfolio_esg_score(w, _reference(s, o)),
+        lambda o, w, s: exposure.portfolio_esg_score(w, _distinct_if_dedup(s, o)),
     ),
     Build(
         "silver",
