@@ -53,12 +53,19 @@ def latest_prices(bars: DataFrame) -> DataFrame:
 
     Columns: ticker, latest_date, latest_price.  A NULL or NaN close on the
     latest date gives a NULL price even if earlier dates have one.
+
+    The latest date per ticker is a hash aggregate; only the bars of that
+    date are joined back and resolved, so the bar table is never sorted.
     """
     bars = clean_close(bars)
-    pick = F.max(F.struct("date", "ingestion_timestamp", "close")).alias("_last")
-    return bars.groupBy("ticker").agg(pick).select(
+    last_day = bars.groupBy("ticker").agg(F.max("date").alias("date"))
+    on_last_day = bars.select("ticker", "date", "ingestion_timestamp", "close").join(
+        last_day, ["ticker", "date"], "left_semi"
+    )
+    pick = F.max(F.struct("ingestion_timestamp", "close")).alias("_last")
+    return on_last_day.groupBy("ticker", "date").agg(pick).select(
         "ticker",
-        F.col("_last.date").alias("latest_date"),
+        F.col("date").alias("latest_date"),
         F.col("_last.close").alias("latest_price"),
     )
 
