@@ -15,18 +15,14 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.ingest import conform_bars
 from ledgerlake.sources.inputs import PRICE_BAR_COLUMNS
 from ledgerlake.sources.keyed import merge_keyed, read_keyed
-from ledgerlake.sources.storage import read_marker, write_marker
+from ledgerlake.sources.storage import version_entry
 
 KEY = ["ticker", "date"]
 NEWEST = ["ingestion_timestamp", "close"]
 
 
-def _log_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_applied_increments.json"
-
-
 def applied_increments(spark: SparkSession, table: str) -> list[str]:
-    return list((read_marker(spark, _log_path(table)) or {}).get("applied", []))
+    return list((version_entry(spark, table.rstrip("/")) or {}).get("applied", []))
 
 
 def apply_increments(
@@ -43,8 +39,7 @@ def apply_increments(
     ids = sorted(r[0] for r in pending.select(id_column).distinct().collect())  # one id per increment
     if not ids:
         return []
-    merge_keyed(conform_bars(pending.drop(id_column)), table, KEY, NEWEST, "date")
-    write_marker(spark, _log_path(table), {"applied": done + ids})
+    merge_keyed(conform_bars(pending.drop(id_column)), table, KEY, NEWEST, "date", note={"applied": done + ids})
     return ids
 
 

@@ -1,10 +1,13 @@
-"""Layered table storage: ``<root>/<layer>/<name>`` in a file format.
+"""Layered table storage: ``<root>/<layer>/<name>``, with all its versions.
 
-``write_table`` replaces a table so that a rerun never adds rows, and does so
-atomically: the new version is written to a staging folder beside the table
-and moved into place only after the write succeeded, so a job killed half way
-leaves the previous version (or no table), never a partial one.  Readers never
-see the staging folder.
+``write_table`` replaces a table as a whole.  The new version is written to a
+folder of its own inside the table's folder; only then does a small file in
+``_log`` name it as the current one.  A write that stops at any point leaves
+the last version current, readers never change anything, and nothing is
+deleted, so every earlier version can still be read.  A table has one writer
+at a time.
+
+Delta tables keep such a log themselves and are overwritten in place.
 
 Paths go through Hadoop's ``FileSystem`` of the session, so the same code
 works on local disk, HDFS or an object store.
@@ -31,45 +34,44 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library wrote itself (recursive)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def last_version(spark: SparkSession, table: str) -> int:
+    """The number of the current version; 0 if there is none."""
+    fs, log = _fs(spark, f"{table}/_log")
+    if not fs.exists(log):
+        return 0
+    names = (status.getPath().getName() for status in fs.listStatus(log))
+    return max((int(name[:-5]) for name in names if name.endswith(".json") and name[:-5].isdigit()), default=0)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker), replacing it."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+def version_entry(spark: SparkSession, table: str, version: int | None = None) -> dict | None:
+    """What the log says of a version, by default the current one."""
+    number = last_version(spark, table) if version is None else version
+    return json.loads(_read_text(spark, f"{table}/_log/{number:08d}.json")) if number else None
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
+def add_version(spark: SparkSession, table: str, entry: dict) -> int:
+    """Makes ``entry`` the current version in one step: its file is complete
+    before it gets the name that readers look for."""
+    number = last_version(spark, table) + 1
+    fs, unfinished = _fs(spark, f"{table}/_log/{uuid.uuid4().hex}.unfinished")
+    out = fs.create(unfinished, False)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        out.write(bytearray(json.dumps(entry, sort_keys=True).encode()))
     finally:
-        stream.close()
+        out.close()
+    _, final = _fs(spark, f"{table}/_log/{number:08d}.json")
+    if fs.exists(final) or not fs.rename(unfinished, final):
+        raise OSError(f"version {number} of {table} could not be recorded; does another job write it?")
+    return number
 
 
 def write_table(
@@ -79,40 +81,34 @@ def write_table(
     name: str,
     format: str = DEFAULT_FORMAT,
     partition_by: list[str] | None = None,
-) -> str:
-    """Replace the table at ``root/layer/name`` with ``df``; return its path.
+    note: dict | None = None,
+) -> int:
+    """Replaces the table at ``root/layer/name`` with ``df``; returns its rows.
 
-    The write goes to a staging folder first and is renamed into place, so the
-    table is replaced as a whole.  ``df`` must not read the table it replaces
-    through a lazy plan that is still open (materialise it first).
+    ``note`` is kept with the version.  ``df`` may read the table it replaces.
     """
-    spark = df.sparkSession
-    final = table_path(root, layer, name)
-    staging = f"{final}.staging-{uuid.uuid4().hex}"
-    writer = df.write.format(format).mode("overwrite")
+    spark, table = df.sparkSession, table_path(root, layer, name)
+    folder = f"version-{uuid.uuid4().hex}"
+    target = table if format == "delta" else f"{table}/{folder}"
+    writer = df.write.format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    fs, final_p = _fs(spark, final)
-    _, staging_p = _fs(spark, staging)
-    if fs.exists(final_p):
-        fs.delete(final_p, True)
-    if not fs.rename(staging_p, final_p):
-        raise OSError(f"could not move {staging} to {final}")
-    return final
+    (writer.mode("overwrite") if format == "delta" else writer).save(target)
+    rows = spark.read.format(format).load(target).count()
+    entry = {"folder": None if format == "delta" else folder, "rows": rows, **(note or {})}
+    add_version(spark, table, entry)
+    return rows
 
 
 def read_table(
-    spark: SparkSession, root: str, layer: str, name: str, format: str = DEFAULT_FORMAT
+    spark: SparkSession, root: str, layer: str, name: str, format: str = DEFAULT_FORMAT, version: int | None = None
 ) -> DataFrame:
-    """Scan the current version of a stored table."""
-    return spark.read.format(format).load(table_path(root, layer, name))
-
-
-def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    write_text(spark, path, json.dumps(payload, sort_keys=True))
-
-
-def read_marker(spark: SparkSession, path: str) -> dict | None:
-    text = read_text(spark, path)
-    return json.loads(text) if text else None
+    """Scans a stored table: its current version, or an earlier one by number."""
+    table = table_path(root, layer, name)
+    if format == "delta":
+        reader = spark.read.format(format)
+        return (reader if version is None else reader.option("versionAsOf", version - 1)).load(table)
+    entry = version_entry(spark, table, version)
+    if entry is None:
+        raise FileNotFoundError(f"there is no table at {table}")
+    return spark.read.format(format).load(f"{table}/{entry['folder']}")

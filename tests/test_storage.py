@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.plans.increments import apply_increments, read_price_table
 from ledgerlake.plans.refresh import BUILDS, Refresh, RefreshOptions, full_refresh, resume_refresh
 from ledgerlake.sources.inputs import read_input, read_inputs
-from ledgerlake.sources.storage import path_exists, read_table, table_path, write_table
+from ledgerlake.sources.storage import read_table, table_path, write_table
 
 OPTS = RefreshOptions(as_of=dt.date(2025, 6, 30), at=dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
 
@@ -41,13 +41,12 @@ def test_resume_after_stop_equals_full_refresh(spark, small_dir, scratch):
     stopped = f"{scratch}/stopped"
     Refresh(spark, raw, stopped, OPTS).run([(b.layer, b.name) for b in BUILDS[:9]])
     nxt = BUILDS[9]
-    raw["holdings"].limit(5).write.parquet(f"{table_path(stopped, nxt.layer, nxt.name)}.staging-halfway")
-    before = spark.read.parquet(table_path(stopped, "silver", "daily_returns")).inputFiles()
+    raw["holdings"].limit(5).write.parquet(f"{table_path(stopped, nxt.layer, nxt.name)}/version-halfway")
+    before = read_table(spark, stopped, "silver", "daily_returns").inputFiles()
     resumed = {(r.layer, r.table_name): r.rows for r in resume_refresh(spark, raw, stopped, OPTS).collect()}
     assert resumed == clean
-    assert spark.read.parquet(table_path(stopped, "silver", "daily_returns")).inputFiles() == before
+    assert read_table(spark, stopped, "silver", "daily_returns").inputFiles() == before
     for layer, name in clean:
         a = read_table(spark, f"{scratch}/clean", layer, name)
         b = read_table(spark, stopped, layer, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
-    assert path_exists(spark, table_path(stopped, "gold", "fact_portfolio_performance"))
