@@ -18,9 +18,10 @@ POSITION_VALUE_COLUMNS = ["latest_price", "market_value", "cost_basis", "unreali
 
 
 def typed_holdings(holdings: DataFrame) -> DataFrame:
-    """Quantity and purchase price read as numbers; other text is NULL."""
+    """Lot number, quantity and purchase price as numbers; other text is NULL."""
     return holdings.withColumns(
         {
+            "lot_id": F.col("lot_id").try_cast("long"),
             "quantity": parse_number("quantity"),
             "purchase_price": parse_number("purchase_price"),
         }

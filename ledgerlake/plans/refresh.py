@@ -2,11 +2,11 @@
 
 Each table is a build: its layer and name, the stored tables it reads, and a
 DataFrame function.  ``full_refresh`` runs all builds; each reads its inputs
-from storage (never from a still-open plan of another table), replaces its
-own table atomically and records a completion marker with the row count and
-a fingerprint of its inputs.  ``resume_refresh`` runs the same list but skips
-every table whose marker matches, so a refresh stopped part way (even in the
-middle of a write) finishes with the same tables as a clean run.
+from storage (never from a still-open plan of another table) and replaces its
+own table in one step, which also records a fingerprint of its inputs.
+``resume_refresh`` runs the same list but skips every table whose inputs are
+unchanged, so a refresh stopped part way (even in the middle of a write)
+finishes with the same tables as a clean run.
 
 Because every table is read back from storage, each build starts from a
 short lineage: a lost executor re-runs at most one build's stages.
@@ -21,7 +21,9 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.operators import exposure, marts, performance, prices, valuation
@@ -29,12 +31,9 @@ from ledgerlake.sources import ingest
 from ledgerlake.sources.inputs import ESG_SCORES, HOLDINGS, MARKET_PRICES, SECURITY_MASTER
 from ledgerlake.sources.storage import (
     DEFAULT_FORMAT,
-    delete_path,
-    path_exists,
-    read_marker,
     read_table,
     table_path,
-    write_marker,
+    version_entry,
     write_table,
 )
 
@@ -52,21 +51,24 @@ RESULT_SCHEMA = StructType(
 class RefreshOptions:
     """Parameters of one refresh.
 
-    ``tickers`` (None: every ticker of the raw bars), ``as_of``, ``months``
-    and ``at`` drive the price ingestion; ``dedup`` drops exact repeats of
-    master and score records before they are joined.
+    ``tickers`` (None: every ticker of the raw bars), ``as_of`` (today in UTC
+    unless given), ``months`` and ``at`` drive the price ingestion; ``dedup``
+    drops exact repeats of master and score records before they are joined.
+    With ``adjusted``, everything after bronze uses prices adjusted for splits
+    and dividends, so that a split is no loss in any return.
     """
 
-    as_of: dt.date = dt.date(2025, 6, 30)
+    as_of: dt.date = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).date())
     months: int = 12
     at: dt.datetime | None = None
     tickers: tuple[str, ...] | None = None
     dedup: bool = False
+    adjusted: bool = False
     format: str = DEFAULT_FORMAT
 
     def fingerprint(self) -> str:
         text = json.dumps(
-            [str(self.as_of), self.months, str(self.at), self.tickers, self.dedup, self.format]
+            [str(self.as_of), self.months, str(self.at), self.tickers, self.dedup, self.adjusted, self.format]
         )
         return hashlib.sha256(text.encode()).hexdigest()[:16]
 
@@ -85,20 +87,40 @@ def _distinct_if_dedup(df: DataFrame, opts: RefreshOptions) -> DataFrame:
 
 
 def _bronze_prices(raw: DataFrame, opts: RefreshOptions) -> DataFrame:
-    return ingest.ingest_market_prices(raw, list(opts.tickers) if opts.tickers else None, opts.as_of, opts.months, opts.at)
+    """Bars stamped with one load time; ``delivered_at`` keeps the raw one."""
+    tickers = list(opts.tickers) if opts.tickers else None
+    kept = ingest.select_price_window(ingest.conform_bars(raw), tickers, opts.as_of, opts.months)
+    return ingest.stamp_ingestion(kept.withColumn("delivered_at", F.col("ingestion_timestamp")), opts.at)
+
+
+def _usable_bars(bars: DataFrame, opts: RefreshOptions) -> DataFrame:
+    """Bronze bars as later tables read them: the latest delivery wins."""
+    if "delivered_at" in bars.columns:
+        bars = bars.withColumn("ingestion_timestamp", F.col("delivered_at")).drop("delivered_at")
+    return ingest.adjust_prices(bars) if opts.adjusted else bars
+
+
+def _files_fingerprint(raw: DataFrame) -> str:
+    """Changes when a file of a raw input is added, removed or replaced, also
+    under the same name.  Inputs that aren't files always count as changed."""
+    try:
+        files = raw.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:
+        return uuid.uuid4().hex
+    return str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
 
 
 BUILDS: tuple[Build, ...] = (
-    Build("bronze", HOLDINGS, (), lambda raw, o: raw, raw=HOLDINGS),
-    Build("bronze", SECURITY_MASTER, (), lambda raw, o: raw, raw=SECURITY_MASTER),
-    Build("bronze", ESG_SCORES, (), lambda raw, o: raw, raw=ESG_SCORES),
+    Build("bronze", HOLDINGS, (), lambda raw, o: ingest.as_text(raw), raw=HOLDINGS),
+    Build("bronze", SECURITY_MASTER, (), lambda raw, o: ingest.as_text(raw), raw=SECURITY_MASTER),
+    Build("bronze", ESG_SCORES, (), lambda raw, o: ingest.as_text(raw), raw=ESG_SCORES),
     Build("bronze", MARKET_PRICES, (), _bronze_prices, raw=MARKET_PRICES),
-    Build("silver", "daily_returns", (("bronze", MARKET_PRICES),), lambda o, bars: prices.daily_returns(bars)),
+    Build("silver", "daily_returns", (("bronze", MARKET_PRICES),), lambda o, bars: prices.daily_returns(_usable_bars(bars, o))),
     Build(
         "silver",
         "portfolio_positions",
         (("bronze", HOLDINGS), ("bronze", MARKET_PRICES)),
-        lambda o, h, bars: valuation.portfolio_positions(h, bars),
+        lambda o, h, bars: valuation.portfolio_positions(h, _usable_bars(bars, o)),
     ),
     Build(
         "silver",
@@ -193,9 +215,7 @@ class Refresh:
     options: RefreshOptions = field(default_factory=RefreshOptions)
     bronze_is_raw: bool = False
     retries: int = 1
-
-    def marker_path(self, b: Build) -> str:
-        return table_path(self.root, "_done", f"{b.layer}.{b.name}.json")
+    raw_fingerprints: dict[str, str] = field(default_factory=dict)
 
     def read(self, layer: str, name: str) -> DataFrame:
         if layer == "bronze" and self.bronze_is_raw:
@@ -204,47 +224,33 @@ class Refresh:
 
     def _input_fingerprint(self, b: Build) -> str:
         parts = [self.options.fingerprint()]
-        if b.raw is not None:
-            parts.append(",".join(sorted(self.raw[b.raw].inputFiles())))
-        for layer, name in b.inputs:
-            if layer == "bronze" and self.bronze_is_raw:
-                parts.append(",".join(sorted(self.raw[name].inputFiles())))
-                continue
-            marker = read_marker(self.spark, self.marker_path(BUILD_INDEX[(layer, name)])) or {}
-            parts.append(str(marker.get("version")))
+        for layer, name in b.inputs if b.raw is None else (("raw", b.raw),):
+            if layer == "raw" or (layer == "bronze" and self.bronze_is_raw):
+                parts.append(self._raw_fingerprint(name))
+            else:
+                entry = version_entry(self.spark, table_path(self.root, layer, name)) or {}
+                parts.append(str(entry.get("build")))
         return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
-    def is_current(self, b: Build) -> bool:
-        marker = read_marker(self.spark, self.marker_path(b))
-        return (
-            bool(marker)
-            and marker.get("inputs") == self._input_fingerprint(b)
-            and path_exists(self.spark, table_path(self.root, b.layer, b.name))
-        )
+    def _raw_fingerprint(self, name: str) -> str:
+        if name not in self.raw_fingerprints:
+            self.raw_fingerprints[name] = _files_fingerprint(self.raw[name])
+        return self.raw_fingerprints[name]
 
-    def build(self, b: Build) -> int:
-        """Compute, store and count one table, then record it as finished."""
-        if b.raw is not None:
-            df = b.run(self.raw[b.raw], self.options)
-        else:
-            df = b.run(self.options, *[self.read(layer, name) for layer, name in b.inputs])
-        delete_path(self.spark, self.marker_path(b))
-        attempt = 0
-        while True:
+    def build(self, b: Build, inputs: str) -> int:
+        """Computes and stores one table; returns its rows."""
+        for attempt in range(self.retries + 1):
             try:
-                write_table(df, self.root, b.layer, b.name, self.options.format)
-                break
+                if b.raw is not None:
+                    df = b.run(self.raw[b.raw], self.options)
+                else:
+                    df = b.run(self.options, *[self.read(layer, name) for layer, name in b.inputs])
+                note = {"inputs": inputs, "build": uuid.uuid4().hex}
+                return write_table(df, self.root, b.layer, b.name, self.options.format, note=note)
             except Exception:
-                attempt += 1
-                if attempt > self.retries:
+                if attempt == self.retries:
                     raise
-        rows = self.read(b.layer, b.name).count()
-        inputs = self._input_fingerprint(b)
-        version = uuid.uuid4().hex
-        write_marker(
-            self.spark, self.marker_path(b), {"rows": rows, "inputs": inputs, "version": version}
-        )
-        return rows
+        raise ValueError("a build needs at least one attempt")
 
     def run(self, targets: Iterable[TableRef] | None = None, resume: bool = False) -> list[tuple[str, str, int]]:
         """Build ``targets`` (default: all eighteen) and their inputs."""
@@ -253,10 +259,9 @@ class Refresh:
             builds = [b for b in builds if b.layer != "bronze"]
         report = []
         for b in builds:
-            if resume and self.is_current(b):
-                rows = read_marker(self.spark, self.marker_path(b))["rows"]
-            else:
-                rows = self.build(b)
+            inputs = self._input_fingerprint(b)
+            entry = version_entry(self.spark, table_path(self.root, b.layer, b.name)) if resume else None
+            rows = entry["rows"] if entry and entry.get("inputs") == inputs else self.build(b, inputs)
             report.append((b.layer, b.name, int(rows)))
         return report
 
@@ -277,9 +282,8 @@ def resume_refresh(
 ) -> DataFrame:
     """Finish a refresh of ``root`` that stopped part way.
 
-    Tables whose completion marker matches their current inputs are kept;
-    the rest (including one whose write was interrupted, which has no
-    marker) are rebuilt, with one retry of a failed build.
+    Tables whose inputs are unchanged are kept; the rest (including one whose
+    write was interrupted) are rebuilt, with one retry of a failed build.
     """
     r = Refresh(spark, raw, root, options or RefreshOptions())
     return r.report_frame(r.run(resume=True))

@@ -41,6 +41,11 @@ def ingest_text_file(
     return read_table(spark, root, "bronze", name, format)
 
 
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column as text, as a text file delivers it: empty is NULL."""
+    return df.select(*(F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns))
+
+
 def lower_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
@@ -157,9 +162,12 @@ def read_price_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Feeds may differ in column case, order and set: the Parquet schemas are
     merged by name and the ticker comes from the folder name, in one
-    distributed scan however many feeds there are.
+    distributed scan however many feeds there are.  A name of digits stays as
+    it is written.
     """
-    raw = spark.read.option("mergeSchema", "true").option("basePath", folder).parquet(folder)
+    schema = spark.read.option("mergeSchema", "true").parquet(folder).schema
+    text = StructType([StructField(f.name, StringType() if f.name == "ticker" else f.dataType) for f in schema])
+    raw = spark.read.schema(text).option("basePath", folder).parquet(folder)
     by_lower: dict[str, list[str]] = {}
     for c in raw.columns:
         by_lower.setdefault(c.lower(), []).append(c)
