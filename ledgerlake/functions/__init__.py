@@ -1,29 +1,21 @@
 """Column-level helpers shared by all operators."""
 
 from ledgerlake.functions.numeric import (
-    as_factor,
-    exact_factor_sum,
-    exact_mean,
     exact_sum,
     nan_to_null,
     parse_number,
     percent_of,
     round_decimal_sum,
     round_half_up,
-    strict_number,
     trim_space,
 )
 
 __all__ = [
-    "as_factor",
-    "exact_factor_sum",
-    "exact_mean",
     "exact_sum",
     "nan_to_null",
     "parse_number",
     "percent_of",
     "round_decimal_sum",
     "round_half_up",
-    "strict_number",
     "trim_space",
 ]

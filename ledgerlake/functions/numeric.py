@@ -47,17 +47,6 @@ def parse_number(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def strict_number(c: Column | str, name: str) -> Column:
-    """Like :func:`parse_number`, but a non-NULL text that is not a number
-    fails the query with an error naming the column (the strict mode)."""
-    t = trim_space(c)
-    return (
-        F.when(_col(c).isNull(), F.lit(None).cast("double"))
-        .when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"not a number in {name}: "), _col(c))).cast("double"))
-    )
-
-
 def nan_to_null(c: Column | str) -> Column:
     """NaN (as a pandas feed can deliver it) becomes NULL."""
     c = _col(c)
@@ -78,9 +67,11 @@ def exact_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
     return F.sum(_col(c).cast(dec)).cast("double")
 
 
-# Values below this magnitude are summed as 12-place fixed-point longs: a
-# group would need millions of rows before such a sum could overflow.
+# Values below this magnitude are counted in units of the last place, which
+# then fit a double exactly.
 FIXED_POINT_LIMIT = 1e3
+# The units are added in two parts, so that a sum holds 10**11 rows or more.
+LOW_BITS = 24
 
 
 def fixed_point_sum(c: Column | str, scale: int = PRODUCT_SCALE) -> Column:
@@ -96,38 +87,18 @@ def fixed_point_sum(c: Column | str, scale: int = PRODUCT_SCALE) -> Column:
     """
     c = _col(c)
     small = F.abs(c) < F.lit(FIXED_POINT_LIMIT)
-    units = F.sum(F.when(small, F.rint(c * F.lit(10.0**scale)).cast("long")))
-    large = F.sum(F.when(~small, c.cast(DecimalType(_SUM_PRECISION, scale))))
-    # units / 10**scale is one correctly rounded division: the double nearest
-    # the exact decimal total, as a decimal-to-double cast would give.
-    from_units = F.coalesce(units.cast("double") / F.lit(10.0**scale), F.lit(0.0))
-    dec = DecimalType(38, scale)
-    with_large = (from_units.cast(dec) + large.cast(dec)).cast("double")
+    units = F.when(small, F.rint(c * F.lit(10.0**scale)).cast("long"))
+    high = F.coalesce(F.sum(F.shiftright(units, LOW_BITS)), F.lit(0))
+    low = F.coalesce(F.sum(units.bitwiseAND(F.lit((1 << LOW_BITS) - 1))), F.lit(0))
+    large = F.sum(F.when(~small, c.cast(DecimalType(38, scale))))
+    whole = DecimalType(38, 0)
+    exact_units = (high.cast(DecimalType(19, 0)) * F.lit(1 << LOW_BITS).cast(DecimalType(8, 0)) + low).cast(whole)
+    # One correctly rounded division gives the double nearest the exact total.
+    from_units = exact_units.cast("double") / F.lit(10.0**scale)
+    with_large = (from_units.cast(DecimalType(38, scale)) + large).cast("double")
     return F.when(F.count(c) > 0, F.when(large.isNull(), from_units).otherwise(with_large))
 
 
-def exact_mean(c: Column | str, scale: int = PRODUCT_SCALE) -> Column:
-    """Exact sum divided by the count of non-NULL values (NULL for none)."""
-    c = _col(c)
-    return F.try_divide(exact_sum(c, scale), F.count(c).cast("double"))
-
-
-# Factors of an exact product: values with at most 6 decimals and 12 (13)
-# integer digits, so their product fits DECIMAL(38, 12) without rounding.
-FACTOR_TYPE = DecimalType(18, 6)
-SUMMED_FACTOR_TYPE = DecimalType(19, 6)
-
-
-def as_factor(c: Column | str, summed: bool = False) -> Column:
-    """A double as an exact decimal factor (its shortest decimal form)."""
-    return _col(c).cast(SUMMED_FACTOR_TYPE if summed else FACTOR_TYPE)
-
-
-def exact_factor_sum(c: Column | str) -> Column:
-    """Sum of a column as an exact decimal factor (kept decimal)."""
-    return F.sum(as_factor(c)).cast(SUMMED_FACTOR_TYPE)
-
-
 def round_decimal_sum(c: Column | str, places: int) -> Column:
     """Sum of exact decimal products, rounded half away from zero, as double."""
     return F.round(F.sum(_col(c)), places).cast("double")

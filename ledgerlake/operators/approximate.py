@@ -7,6 +7,8 @@ counts and Greenwald-Khanna summaries for quantiles.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,6 @@ def approx_portfolio_var(daily: DataFrame, level: float = 0.95, min_days: int =
     g = (
         daily.where(r.isNotNull())
         .groupBy("portfolio_id")
-        .agg(F.count(r).alias("days"), F.percentile_approx(r, 1 - level, QUANTILE_ACCURACY).alias("_q"))
+        .agg(F.count(r).alias("days"), F.percentile_approx(r, float(1 - Fraction(str(level))), QUANTILE_ACCURACY).alias("_q"))
     )
     return g.where(F.col("days") >= min_days).select("portfolio_id", "days", (-F.col("_q")).alias("var_95_pct"))

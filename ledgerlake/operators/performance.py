@@ -16,15 +16,19 @@ over several tasks by :mod:`ledgerlake.operators.skew` before the date join.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from ledgerlake.functions import as_factor, exact_factor_sum, exact_sum, round_decimal_sum, round_half_up
+from ledgerlake.functions import exact_sum, round_decimal_sum, round_half_up
 from ledgerlake.functions.numeric import PRODUCT_SCALE, fixed_point_sum
 from ledgerlake.operators.prices import clean_close, resolve_bars
 from ledgerlake.operators.skew import split_hot_keys_join
 
+QUANTITY_SCALE = 9
+VALUE_TYPE = DecimalType(28, 8)
 ATTRIBUTION_COLUMNS = [
     "lot_id",
     "ticker",
@@ -92,12 +96,13 @@ def portfolio_daily_performance(returns: DataFrame, weights: DataFrame) -> DataF
 
 def top_contributors(returns: DataFrame, weights: DataFrame, k: int = 5) -> DataFrame:
     """Per portfolio, the k tickers adding most and the k taking away most."""
-    c = _holding_contributions(returns, weights).where(F.col("portfolio_id").isNotNull())
+    # The sum over dates is the same for every holder of a ticker.
+    over_dates = returns.groupBy("ticker").agg(fixed_point_sum("daily_return_pct").alias("_r"))
+    held = holding_weights(weights.where(F.col("portfolio_id").isNotNull()))
     per_ticker = (
-        c.groupBy("portfolio_id", "ticker")
-        .agg(fixed_point_sum("_c").alias("_s"))
-        .where(F.col("_s").isNotNull())
-        .withColumn("contribution_pct", round_half_up("_s", 4))
+        held.join(over_dates, "ticker")
+        .withColumn("contribution_pct", round_half_up(_contribution(F.col("_r"), F.col("weight_pct")), 4))
+        .where(F.col("contribution_pct").isNotNull())
     )
     top_w = Window.partitionBy("portfolio_id").orderBy(F.desc("contribution_pct"), F.asc("ticker"))
     bottom_w = Window.partitionBy("portfolio_id").orderBy(F.asc("contribution_pct"), F.asc("ticker"))
@@ -206,12 +211,10 @@ def historical_var(daily: DataFrame, level: float = 0.95, min_days: int = 20) ->
         F.row_number().over(w_all.orderBy("portfolio_return_pct")).alias("_rank"),
         F.count(F.lit(1)).over(w_all).alias("days"),
     )
-    # m computed exactly in integers: ceil((1 - level) * days) with level in
-    # hundredths, so 0.05 * 20 is exactly 1.
-    tail_hundredths = int(round((1 - level) * 100))
-    m = ((F.col("days") * F.lit(tail_hundredths) + F.lit(99)) / F.lit(100)).cast("long")
-    tail = ranked.where(F.col("_rank") <= m)
-    agg = tail.groupBy("portfolio_id", "days").agg(
+    # m in whole numbers, so that a tail of 0.05 of 20 days is exactly 1.
+    tail = 1 - Fraction(str(level))
+    m = F.expr(f"(days * {tail.numerator}L + {tail.denominator - 1}L) div {tail.denominator}L")
+    agg = ranked.where(F.col("_rank") <= m).groupBy("portfolio_id", "days").agg(
         F.max(F.struct("_rank", "r")).alias("_mth"),
         exact_sum("r", 4).alias("_sum"),
         F.count(F.lit(1)).alias("_m"),
@@ -317,27 +320,27 @@ def carried_prices(bars: DataFrame) -> DataFrame:
 
 
 def _held_quantities(positions: DataFrame) -> DataFrame:
-    """Quantity per portfolio and ticker as an exact decimal, with the lot count."""
+    """Exact quantity per portfolio and ticker, with the lot count."""
     return (
         positions.where(F.col("quantity").isNotNull())
         .groupBy("portfolio_id", "ticker")
-        .agg(exact_factor_sum("quantity").alias("_q"), F.count(F.lit(1)).alias("_n"))
+        .agg(exact_sum("quantity", QUANTITY_SCALE).alias("_q"), F.count(F.lit(1)).alias("_n"))
     )
 
 
 def _valued_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Held quantity times carried price, as exact decimal products.
+    """Held quantity times carried price, as decimals of VALUE_TYPE.
 
-    Values are exact (``sum_i(q_i) * p`` equals ``sum_i(q_i * p)`` in
-    decimals), so merging lots first changes no digit of any total.  Prices
-    are turned into decimals once per ticker and date, before the join.
+    Quantities are summed exactly and prices keep all their digits; a product
+    is rounded once, far below a cent, and totals of products are exact, so
+    they don't depend on the order of rows.
     """
     held = _held_quantities(positions)
     prices = carried_prices(bars).where(F.col("price").isNotNull()).select(
-        "ticker", "date", as_factor("price").alias("_p")
+        "ticker", "date", F.col("price").alias("_p")
     )
     joined = split_hot_keys_join(held, prices, "ticker", ["portfolio_id"])
-    return joined.withColumn("_v", F.col("_q") * F.col("_p"))
+    return joined.withColumn("_v", (F.col("_q") * F.col("_p")).cast(VALUE_TYPE))
 
 
 def portfolio_value_history(positions: DataFrame, bars: DataFrame) -> DataFrame:

@@ -22,11 +22,16 @@ SPLITS = 32
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
-    """Keys holding more than ``hot_share`` of the rows (at most 1/hot_share)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(1, int(hot_share * total))
-    return [r[0] for r in counts.where(F.col("_n") > limit).select(key).collect()]
+    """Keys holding more than ``hot_share`` of the rows (at most 1/hot_share).
+
+    The rows are counted once; only the counts are read twice."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        limit = max(1, int(hot_share * total))
+        return [r[0] for r in counts.where(F.col("_n") > limit).select(key).collect()]
+    finally:
+        counts.unpersist()
 
 
 def split_hot_keys_join(
