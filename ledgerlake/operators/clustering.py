@@ -5,10 +5,9 @@ correlated and reports the connected groups.  The correlation matrix is
 computed in blocks: tickers are hashed into blocks of bounded size, each
 block's returns are sent to every block pair it belongs to, and one task per
 block pair computes the pairwise-complete correlations of its tickers with
-array arithmetic, emitting only the pairs that link.  No row per ticker pair
+array arithmetic, returning one link for each connected ticker.  No row per ticker pair
 is ever produced, and the memory of a task is bounded by the block size.
-Connected groups are then found by iterative minimum-label propagation over
-the links, with the labels checkpointed every round.
+Connected groups of all blocks are then found from these links.
 
 ``return_regime_clusters`` groups tickers by a profile of mean return,
 volatility and drawdown with k-means; ``esg_score_imputation`` estimates
@@ -24,16 +23,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.functions import parse_number
+from ledgerlake.operators.graphs import connected_components, local_components
 
 BLOCK_SIZE = 256
 LINK_SCHEMA = StructType([StructField("src", StringType()), StructField("dst", StringType())])
 
 
 def _linked_pairs(min_days: int, threshold: float):
-    """Per block pair: the ticker pairs whose correlation passes."""
+    """Per block pair: each ticker with the first one that it is connected with
+    by correlations that pass."""
 
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
         wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
@@ -58,10 +59,13 @@ def _linked_pairs(min_days: int, threshold: float):
             corr = cov / np.sqrt(var)
         ok = (n >= min_days) & (var > 0) & (corr >= threshold)
         i, j = np.nonzero(ok)
-        src = np.array(left, dtype=object)[i]
-        dst = np.array(right, dtype=object)[j]
-        keep = src < dst
-        return pd.DataFrame({"src": src[keep], "dst": dst[keep]})
+        names = np.array(sorted({*left, *right}), dtype=object)
+        linked = np.zeros((len(names), len(names)), bool)
+        src, dst = (np.searchsorted(names, np.array(side, dtype=object)[at]) for side, at in ((left, i), (right, j)))
+        linked[src, dst] = linked[dst, src] = True
+        first = local_components(linked)
+        other = np.flatnonzero(first != np.arange(len(names)))
+        return pd.DataFrame({"src": names[first[other]], "dst": names[other]})
 
     return link
 
@@ -86,31 +90,12 @@ def correlation_links(returns: DataFrame, min_days: int = 120, threshold: float
     return eligible, links
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(ticker, cluster_id): each node labelled with the smallest node of its
-    connected group, by repeated minimum-label propagation over the links.
-
-    Each round is checkpointed to the session's checkpoint folder, which cuts
-    the lineage so a lost executor recomputes one round, not all of them.
-    """
-    edges = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.checkpoint()
-    labels = nodes.select("ticker", F.col("ticker").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("ticker", "src"), "src").select(
-            F.col("dst").alias("ticker"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("ticker").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "ticker", "left").select(
-            "ticker", F.least("label", F.coalesce("offer", "label")).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "ticker").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("ticker", F.col("label").alias("cluster_id"))
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(ticker, cluster_id): each node with the smallest node of its group."""
+    found = connected_components(links, "src", "dst").select(F.col("node").alias("ticker"), "component")
+    return nodes.select("ticker").join(found, "ticker", "left").select(
+        "ticker", F.coalesce("component", "ticker").alias("cluster_id")
+    )
 
 
 def ticker_correlation_clusters(returns: DataFrame, min_days: int = 120, threshold: float = 0.8) -> DataFrame:
@@ -230,14 +215,13 @@ def esg_score_imputation(
     clipped to the 0-100 scale.  Held tickers with no master record get the
     'unknown' sector and country.
     """
-    frame = esg_training_frame(securities, returns, scores)
     held = held_tickers.select("ticker").distinct()
-    missing_master = held.join(frame.select("ticker"), "ticker", "left_anti").select(
-        "ticker", F.lit("unknown").alias("sector"), F.lit("unknown").alias("country"),
-        F.lit(0.0).alias("mean_return_pct"), F.lit(0.0).alias("volatility_pct"),
-        F.lit(None).cast(DoubleType()).alias("reported_score"),
+    known = securities.select("ticker", "sector", "country")
+    without_record = held.join(known, "ticker", "left_anti").select(
+        "ticker", F.lit(None).cast("string").alias("sector"), F.lit(None).cast("string").alias("country")
     )
-    candidates = frame.join(held, "ticker", "left_semi").unionByName(missing_master)
+    frame = esg_training_frame(known.unionByName(without_record), returns, scores)
+    candidates = frame.join(held, "ticker", "left_semi")
     model = fit_esg_model(frame)
     predicted = model.transform(candidates)
     estimate = F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("prediction")))

@@ -9,6 +9,7 @@ size, so long chains need few rounds.  Rounds go on until no link changes.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,15 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         before = state
     stars = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def local_components(linked: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links: each member's smallest connected one."""
+    label = np.arange(len(linked))
+    while True:
+        new = np.where(linked, label[None, :], len(label)).min(axis=1)
+        new = np.minimum(new, label)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
