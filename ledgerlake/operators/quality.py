@@ -58,11 +58,10 @@ def validate_holdings(holdings: DataFrame) -> DataFrame:
     )
 
 
-def bad_number_count(validated: DataFrame) -> DataFrame:
-    """Rows failing a number rule (for strict mode)."""
-    return validated.where(F.col("reason").isin("bad_quantity", "bad_price")).agg(
-        F.count(F.lit(1)).alias("bad_numbers")
-    )
+def bad_number_count(holdings: DataFrame) -> DataFrame:
+    """Raw rows with a malformed number, whatever else is wrong with them."""
+    bad = ~_is_number_text("quantity") | ~_is_number_text("purchase_price")
+    return holdings.agg(F.count_if(bad).alias("bad_numbers"))
 
 
 def validate_market_prices(bars: DataFrame) -> DataFrame:

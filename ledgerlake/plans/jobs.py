@@ -10,8 +10,13 @@ the stored table read back.  Report-style jobs return a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.dates import utc_date
 
 from ledgerlake.operators import (
     approximate,
@@ -360,12 +365,14 @@ def validate_holdings_job(spark: SparkSession, source_dir: str, strict: bool = F
     Both are stored; the result is every row with its ``reason``.  In strict
     mode the job stops before storing anything if a number is malformed.
     """
-    checked = quality.validate_holdings(_holdings(spark, source_dir))
+    raw = _holdings(spark, source_dir)
     if strict:
-        bad = quality.bad_number_count(checked).first()["bad_numbers"]
+        bad = quality.bad_number_count(raw).first()["bad_numbers"]
         if bad:
             raise ValueError(f"{bad} holdings rows have a malformed quantity or price")
     root = new_run_root(spark, "validate_holdings")
+    write_table(quality.validate_holdings(raw), root, "silver", "holdings_checked")
+    checked = read_table(spark, root, "silver", "holdings_checked")
     write_table(checked.where(checked["reason"].isNull()).drop("reason"), root, "silver", "holdings_typed")
     write_table(checked.where(checked["reason"].isNotNull()), root, "silver", "holdings_quarantine")
     valid = read_table(spark, root, "silver", "holdings_typed")
@@ -375,8 +382,9 @@ def validate_holdings_job(spark: SparkSession, source_dir: str, strict: bool = F
 
 def validate_market_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted bars (one per ticker and date) and quarantined bars, stored."""
-    checked = quality.validate_market_prices(_bars(spark, source_dir))
     root = new_run_root(spark, "validate_market_prices")
+    write_table(quality.validate_market_prices(_bars(spark, source_dir)), root, "bronze", "market_prices_checked")
+    checked = read_table(spark, root, "bronze", "market_prices_checked")
     write_table(checked.where(checked["reason"].isNull()).drop("reason"), root, "bronze", "market_prices_accepted")
     write_table(checked.where(checked["reason"].isNotNull()), root, "bronze", "market_prices_quarantine")
     accepted = read_table(spark, root, "bronze", "market_prices_accepted")
@@ -481,6 +489,32 @@ def full_refresh_job(spark: SparkSession, source_dir: str, dedup: bool = False)
     return full_refresh(spark, read_inputs(spark, source_dir), new_run_root(spark, "full_refresh"), opts)
 
 
+def adjusted_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily portfolio performance of a refresh on adjusted prices."""
+    root = new_run_root(spark, "adjusted_refresh")
+    full_refresh(spark, read_inputs(spark, source_dir), root, replace(refresh_options(), adjusted=True))
+    return read_table(spark, root, "gold", "fact_portfolio_daily_performance")
+
+
+def table_version_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest prices as they were known at the end of each month of loads.
+
+    Every month replaces the stored table; all its versions are then read back.
+    """
+    root, bars = new_run_root(spark, "table_version_history"), _bars(spark, source_dir)
+    loaded = F.last_day(utc_date("ingestion_timestamp"))
+    months = sorted(r[0] for r in bars.select(loaded).distinct().collect())  # one date per month
+    for month in months:
+        write_table(prices.latest_prices(bars.where(loaded <= F.lit(month))), root, "gold", "latest_prices")
+    versions = [
+        read_table(spark, root, "gold", "latest_prices", version=number).select(
+            F.lit(number).alias("version"), F.lit(month).alias("loaded_until"), "ticker", "latest_date", "latest_price"
+        )
+        for number, month in enumerate(months, start=1)
+    ]
+    return reduce(DataFrame.unionByName, versions)
+
+
 # ---------------------------------------------------------------------------
 # Behaviour groups and estimates
 # ---------------------------------------------------------------------------
