@@ -31,8 +31,8 @@ TRAINING_DOCUMENTS = 150
 WEIGHT_BITS = 17
 WEIGHT_ROWS = 1 << WEIGHT_BITS
 SEQUENCE_WORDS = 24
-WORDS_AT_ONCE = 1_000_000
-CACHED_WORDS = 500_000
+WORDS_AT_ONCE = 500_000
+CACHED_WORDS = 300_000
 SCORED_AT_ONCE = 20_000
 
 _not_letters_around = re.compile(r"^[\W\d_]+|[\W\d_]+$")
