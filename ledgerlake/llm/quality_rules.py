@@ -2,7 +2,7 @@
 
 ``RULES`` lists ratios of counts with the lowest and highest value that a good
 text may have.  ``text_measures`` computes the counts behind them and
-``verdicts`` compiles the table into column expressions, so that all rules run
+``failed_rules`` compiles the table into column expressions, so that all rules run
 inside Spark's own projection, in one pass over the texts and without any
 shuffle.
 """
