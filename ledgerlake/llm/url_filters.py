@@ -12,8 +12,8 @@ templates for each host:
 * a template is rejected if its share of unwanted urls among the labelled
   ones, smoothed towards the share of all urls, is high.
 
-Only counts are grouped, each combined before it is shuffled, so a host with a
-large part of all urls is no burden to one task.
+Only counts are grouped, each combined before it is shuffled, and a host with a
+large part of all urls meets its fixed segments in many tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.skew import SPLITS, hot_keys
+
 #: A fixed segment is that of at least so many, and such a share, of a host's urls.
 FIXED_COUNT = 3
 FIXED_SHARE = 0.02
@@ -81,10 +83,16 @@ def with_templates(urls: DataFrame) -> DataFrame:
         .where(F.col("n") >= FIXED_SHARE * F.col("all"))
         .groupBy("host").agg(F.collect_list(F.struct("at", "segment")).alias("fixed"))
     )
+    # Copies of a hot host's fixed segments go to all the parts that its urls are dealt to.
+    hot = F.col("host").isin(hot_keys(urls, "host"))
+    part = F.when(hot, F.pmod(F.xxhash64(*urls.columns), F.lit(SPLITS)).cast("int")).otherwise(0)
+    parts = parts.withColumn("part", part)
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(SPLITS - 1))).otherwise(F.array(F.lit(0)))
+    fixed = fixed.withColumn("part", F.explode(copies))
     template = F.transform(
         "segments", lambda s, at: F.when(F.array_contains("fixed", F.struct(at.alias("at"), s.alias("segment"))), s)
     )
-    return parts.join(fixed, "host", "left").withColumn("template", template).drop("segments", "fixed")
+    return parts.join(fixed, ["host", "part"], "left").withColumn("template", template).drop("segments", "fixed", "part")
 
 
 def rejected_templates(urls: DataFrame) -> DataFrame:
