@@ -1,13 +1,17 @@
 """The main text of a web page, by composite text density.
 
 Every element of a page gets a density: its characters per tag, lowered where
-the characters belong to links.  The densities of an element's children add
-up to its sum; the element with the greatest sum holds the main text.  From
-there the choice widens to the highest element around it that is still at
-least as dense as the page's body, so that an article in several sections
-stays whole.  Elements that can only surround a text, by their tag, role or
-class (menus, adverts, forms, comments and so on), are neither chosen nor
-copied.
+the characters belong to links.  The densities of an element's children and of
+its own loose text add up to its sum; the element with the greatest sum holds
+the main text.  The least density on the way from there up to the page's body
+is the threshold: other parts of the page that reach it belong to the text too,
+so that a text in several sections stays whole, and so do headings and short
+blocks between them.  A text in an ``article`` or ``main`` element is that
+whole element, with the other articles that reach the threshold.
+
+Menus, adverts and lists of links fall below the threshold whatever they are
+called.  Elements that can only surround a text, by their tag, role or class
+(forms, comments and so on), are neither chosen nor copied.
 
 One pass over a page's tags builds the elements; a page takes memory in
 proportion to its own length.
@@ -19,8 +23,10 @@ import html
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +48,12 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks that are a piece of a text, never its container.
+TEXT_TAGS = HEADINGS | frozenset("p li dt dd pre blockquote tr".split())
+#: A block with at least this share of its characters in links, and sparser
+#: than what it lies in, is a menu, an advert or a list of links.
+LINKED_SHARE = 0.25
 SURROUNDING_TAGS = frozenset("nav footer aside form button select menu dialog head".split())
 #: Words of a class, id or role that mark what surrounds a text.
 SURROUNDING_NAMES = frozenset(
@@ -74,6 +86,7 @@ class Element:
     surrounds: bool = False
     begin: int = 0  # places in the page's list of text parts
     end: int = 0
+    loose_chars: int = 0  # outside its children
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -120,7 +133,7 @@ def parse(page: str) -> Page:
         if raw := page[at:until]:
             part = html.unescape(raw) if "&" in raw else raw
             parts.append((part, now.surrounds))
-            now.chars += len(_white_space.sub("", part))
+            now.loose_chars += len(_white_space.sub("", part))
 
     def close(element: Element) -> Element:
         element.end = len(parts)
@@ -137,7 +150,7 @@ def parse(page: str) -> Page:
         elif tag == "br":
             parts.append((" ", now.surrounds))
         if m["end"]:
-            if still_open[tag] > 0:
+            if still_open[tag] > 0 and tag not in ("body", "html"):  # what follows those still belongs to them
                 while now.tag != tag:
                     now = close(now)
                 now = close(now)
@@ -162,6 +175,7 @@ def parse(page: str) -> Page:
         now = close(now)
     root.end = len(parts)
     for element in reversed(elements):  # children come after their parents
+        element.chars += element.loose_chars
         if element.tag == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
         if around := element.parent:
@@ -185,21 +199,70 @@ def density(element: Element, body: Element) -> float:
     return per_tag * math.log(ratio + 1) / base
 
 
-def main_element(page: Page) -> Element:
-    """The element that holds the main text."""
+def _around(element: Element, top: Element) -> Iterator[Element]:
+    """The element and those around it, up to ``top``."""
+    while element is not top:
+        yield element
+        element = element.parent
+    yield top
+
+
+def main_elements(page: Page) -> tuple[list[Element], list[Element]]:
+    """The elements that hold the main text, and those inside them that don't
+    belong to it."""
     body = next((e for e in page.elements if e.tag == "body"), page.root)
-    densities = {id(e): density(e, body) for e in page.elements}
-    candidates = [e for e in page.elements if not e.surrounds and e.tag not in INLINE_TAGS]
-    sums = [sum(densities[id(c)] for c in e.children if not c.surrounds) for e in candidates]
-    best = chosen = candidates[max(range(len(sums)), key=sums.__getitem__)]
-    threshold = densities[id(body)]
-    while best.parent is not None and best is not body:
-        best = best.parent
-        if densities[id(best)] >= threshold:
-            chosen = best
-        if best.tag in ("article", "main"):
-            return best
-    return chosen
+    inside = [e for e in page.elements if e is body or (e.begin >= body.begin and e.parent and not e.surrounds)]
+    densities = {id(e): density(e, body) for e in inside}
+    sums = {
+        id(e): density(Element("#text", chars=e.loose_chars), body) + sum(densities.get(id(c), 0.0) for c in e.children)
+        for e in inside
+        if e is body or e.tag not in INLINE_TAGS | TEXT_TAGS
+    }
+    densest = {id(e): e for e in inside}  # in each element
+    for e in reversed(inside):
+        if e is not body:
+            inner, outer = densest[id(e)], densest[id(e.parent)]
+            if sums.get(id(inner), -1.0) > sums.get(id(outer), -1.0):
+                densest[id(e.parent)] = inner
+    best = densest[id(body)]
+    threshold = min(densities[id(e)] for e in _around(best, body))
+
+    home = next((e for e in _around(best, body) if e.tag in ("article", "main")), None)
+    if home is not None:
+        alike = [e for e in inside if e.tag == "article" and densities[id(e)] >= threshold]
+        return [home, *(alike if home.tag == "article" else [])], []
+
+    def linked(e: Element, around: Element) -> bool:
+        return e.link_chars >= LINKED_SHARE * max(e.chars, 1) and densities[id(e)] < densities[id(around)]
+
+    # A sparse element is left with all that lies in it.
+    dense, chosen = {id(body)}, {id(best): best}
+    for e in inside:
+        if e is not body and id(e.parent) in dense and e.tag not in INLINE_TAGS and densities[id(e)] >= threshold:
+            dense.add(id(e))
+            chosen[id(densest[id(e)])] = densest[id(e)]
+    holding: dict[int, Element] = {}
+    for e in chosen.values():
+        for around in _around(e, body):
+            if id(around) in holding:
+                break
+            holding[id(around)] = around
+    kept, left = list(chosen.values()), []
+    for around in holding.values():
+        blocks = [c for c in around.children if id(c) in densities and c.tag not in INLINE_TAGS]
+        if id(around) in chosen:
+            left += [c for c in blocks if c.tag not in TEXT_TAGS and id(c) not in holding and linked(c, around)]
+            continue
+        found, between = False, []
+        for c in blocks:
+            if id(c) in holding:
+                kept += between
+                found, between = True, []
+            elif linked(c, around):
+                between = between if found else []
+            elif found or between or c.tag in HEADINGS:
+                between.append(c)
+    return kept, left
 
 
 def main_text(page: str | None) -> str:
@@ -208,12 +271,16 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     parsed = parse(page)
-    element = main_element(parsed)
+    kept, left = main_elements(parsed)
+    copied = np.zeros(len(parsed.parts), bool)
+    for elements, copy in ((kept, True), (left, False)):
+        for element in elements:
+            copied[element.begin : element.end] = copy
     blocks: list[list[str]] = [[]]
-    for part in parsed.parts[element.begin : element.end]:
+    for part, copy in zip(parsed.parts, copied.tolist()):
         if part is None:
             blocks.append([])
-        elif not part[1]:
+        elif copy and not part[1]:
             blocks[-1].append(part[0])
     lines = (_white_space.sub(" ", "".join(block)).strip() for block in blocks)
     return "\n".join(filter(None, lines))

@@ -40,6 +40,26 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+MENU = "<div><ul>" + "".join(f"<li><a href='/{i}'>Section {i}</a></li>" for i in range(12)) + "</ul></div>"
+ADVERT = "<div><a href='/buy'>Cheap shoes, today only</a><span>Buy</span></div>"
+TEXT = f"<p>{PROSE}</p><p>{PROSE}<a href='/x'>more</a></p><p>End.</p>"
+TEXT_LINES = f"{PROSE.strip()}\n{PROSE}more\nEnd."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<body>{MENU}<div><h1>Title</h1>{TEXT}</div>{ADVERT}{MENU}</body>", f"Title\n{TEXT_LINES}"),
+        (f"<body><div>{MENU}<h1>Title</h1><div>{TEXT}</div>{ADVERT}<div>{TEXT}</div></div></body>", f"Title\n{TEXT_LINES}\n{TEXT_LINES}"),
+        (f"<body>{MENU}<h1>Title</h1>{TEXT}{ADVERT}</body>", f"Title\n{TEXT_LINES}"),
+        (f"<body>{MENU}<div>{PROSE}<br>{PROSE}</div>{ADVERT}</body>", f"{PROSE}{PROSE}".strip()),
+        (f"<body>{MENU}<article>{TEXT}</article>{ADVERT}<article>{TEXT}</article></body>", f"{TEXT_LINES}\n{TEXT_LINES}"),
+    ],
+)
+def test_menus_and_adverts_without_telling_names_are_left_out(page, text):
+    assert main_text(page) == text.replace("  ", " ")
+
+
 def test_main_text_of_deep_and_broken_markup():
     assert main_text("<div>" * 3000 + "deep" + "</span>" * 3000) == "deep"
 
