@@ -15,7 +15,11 @@ trees part it.
 Links are never listed pair by pair within a group: a node returns, for each
 of its members, the smallest member that it is connected with.  A node that
 tokens cannot split, because most of its members resemble each other, is dealt
-into blocks that all hold the member most like the rest.
+into blocks that all hold the member most like the rest.  That connects most of
+a family of near copies.  Every member that is still apart from the largest
+connected part of its family is then compared with the whole family, in pairs
+of blocks; for a family of texts that are just too different to be linked, this
+takes time with the square of its size.
 """
 
 from __future__ import annotations
@@ -130,9 +134,46 @@ def _blocks(large: DataFrame, documents: DataFrame) -> DataFrame:
     return own.union(shared)
 
 
-def small_nodes(documents: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _rest_of_families(large: DataFrame, components: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs of blocks, as small nodes, in which every member of a family that
+    isn't in the family's largest component meets all others.
+
+    Large nodes that share members are one family.  ``open`` tells the members
+    outside the largest component.
+    """
+    first = large.groupBy("node").agg(F.min("id").alias("first"))
+    same = connected_components(large.join(F.broadcast(first), "node"), "id", "first")
+    families = same.select(F.col("component").alias("family"), F.col("node").alias("id"))
+    known = components.select(F.col("node").alias("id"), "component")
+    members = store(
+        families.join(known, "id", "left").select("family", "id", F.coalesce("component", "id").alias("component")), "families"
+    )
+    parts = members.groupBy("family", "component").agg(F.count("*").alias("n"))
+    blocks = lambda n: F.ceil(2 * n / SMALL_NODE)
+    settled = parts.groupBy("family").agg(
+        F.max_by("component", F.struct("n", "component")).alias("settled"),
+        blocks(F.max("n")).alias("settled_blocks"),
+        blocks(F.sum("n") - F.max("n")).alias("open_blocks"),
+    )
+    placed = members.join(F.broadcast(settled.where("open_blocks > 0")), "family").withColumn(
+        "open", F.col("component") != F.col("settled")
+    )
+    own = lambda count: F.pmod(F.xxhash64("id"), count)
+    placed = placed.withColumn(
+        "block", F.when(F.col("open"), own("open_blocks")).otherwise(F.col("open_blocks") + own("settled_blocks"))
+    )
+    last = F.col("open_blocks") - 1 + F.when(F.col("open"), F.col("settled_blocks")).otherwise(0)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), last), lambda other: other != F.col("block"))
+    pair = lambda other: F.xxhash64("family", F.least("block", other), F.greatest("block", other))
+    return placed.select(F.explode(F.transform(others, pair)).alias("node"), "id", "open")
+
+
+def small_nodes(
+    documents: DataFrame, store: Callable[[DataFrame, str], DataFrame]
+) -> tuple[DataFrame, DataFrame | None]:
     """``node`` and ``id`` for the small nodes of all trees that hold more than
-    one of ``documents`` (``id`` and ``tokens``)."""
+    one of ``documents`` (``id`` and ``tokens``), and for the large nodes that
+    tokens didn't split, if there are any; the small ones hold their blocks."""
     roots = F.array(*(F.xxhash64(F.lit(tree), F.get("tokens", F.lit(tree))) for tree in range(TREES)))
     members, found = documents.select(F.explode(roots).alias("node"), "id"), None
     for depth in range(DEPTH + 1):
@@ -142,9 +183,9 @@ def small_nodes(documents: DataFrame, store: Callable[[DataFrame, str], DataFram
         found = small if found is None else found.union(small)
         large = sized.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
-            return found
+            return found, None
         members = large.join(documents, "id").select(F.explode(_children("node", "tokens")).alias("node"), "id").distinct()
-    return found.union(_blocks(large, documents))
+    return found.union(_blocks(large, documents)), large
 
 
 # ---------------------------------------------------------------------------
@@ -270,17 +311,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         some.groupBy("set_key").agg(F.min(F.struct("id", "tokens")).alias("first")).select("set_key", "first.*"), "classes"
     )
     documents = classes.select("id", "tokens")
-    nodes = small_nodes(documents, store).join(documents, "id")
-    alike = _connected_in_groups(
-        nodes, "node", "tokens", lambda tokens: alike_sketches(np.array(tokens)), "part", _same_members
-    )
-    # Trees find the same small groups again and again; each is compared once.
-    groups = store(alike.distinct(), "groups")
-    sets = store(_full_sets(docs, groups.select("id").distinct(), id_col, text_col), "sets")
-    links = _connected_in_groups(
-        groups.join(sets, "id"), "part", "runs", alike_sets, "linked", lambda ids: int(ids[0])
-    )
-    components = connected_components(links, "id", "linked").withColumnRenamed("node", "id")
+
+    def links_in(nodes: DataFrame, name: str) -> DataFrame:
+        alike = _connected_in_groups(
+            nodes.join(documents, "id"), "node", "tokens", lambda tokens: alike_sketches(np.array(tokens)), "part", _same_members
+        )
+        # Trees find the same small groups again and again; each is compared once.
+        groups = store(alike.distinct(), f"{name}-groups")
+        if "open" in nodes.columns:  # other groups are connected already
+            unsettled = groups.join(nodes.where("open").select("id").distinct(), "id", "left_semi")
+            groups = groups.join(unsettled.select("part").distinct(), "part", "left_semi")
+        sets = store(_full_sets(docs, groups.select("id").distinct(), id_col, text_col), f"{name}-sets")
+        return _connected_in_groups(
+            groups.join(sets, "id"), "part", "runs", alike_sets, "linked", lambda ids: int(ids[0])
+        )
+
+    nodes, large = small_nodes(documents, store)
+    components = connected_components(links_in(nodes, "nodes"), "id", "linked")
+    if large is not None:
+        rest = store(_rest_of_families(large, components, store), "rest")
+        more = links_in(rest, "rest").select("id", "linked")
+        components = connected_components(components.toDF("id", "linked").union(more), "id", "linked")
+    components = components.withColumnRenamed("node", "id")
     joined = classes.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return sketched.join(joined, "set_key", "left").select(
         F.col("id").alias(id_col),

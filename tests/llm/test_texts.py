@@ -148,6 +148,21 @@ def test_near_duplicates_agree_with_all_pairs(spark, odd_docs, monkeypatch):
     assert all(r.kept == (i == expected[i]) for i, r in got.items())
 
 
+def test_near_duplicates_within_a_family_of_less_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 12)
+    monkeypatch.setattr(near_duplicates, "TREES", 2)
+    monkeypatch.setattr(near_duplicates, "DEPTH", 0)  # so that the family is left in large nodes
+    draw = random.Random(8)
+    letter, texts = sentences(draw, 300), {}
+    for i in range(0, 160, 2):
+        texts[i] = edited(draw, letter, 9)
+        texts[i + 1] = edited(draw, texts[i], 2)
+    expected = plain_components(texts)
+    assert len(set(expected.values())) == 80
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == expected
+
+
 def test_near_duplicates_of_no_documents(no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
