@@ -15,6 +15,8 @@ from ledgerlake.plans.workspace import new_run_root
 
 #: A text needs at least this share of its words in one language.
 LEAST_SHARE = 0.3
+#: Overlap in percent of their runs of words from which on two texts are near-duplicates.
+ALIKE_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +32,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    others = near_duplicates.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
+    groups = near_duplicates.near_duplicate_groups(docs, percent=ALIKE_PERCENT)
+    others = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import chain
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -37,17 +38,16 @@ from ledgerlake.operators.graphs import connected_components, local_components
 from ledgerlake.plans.workspace import new_run_root
 
 RUN = 5
+#: Least overlap of two linked documents, if no other is given.
 PERCENT = 85
 TOKENS = 64
 TREES = 8
 #: Members of a node that are compared exhaustively.
 SMALL_NODE = 1000
 DEPTH = 12
-#: Chance in percent that a node is split at a second place: 1 / 0.85 - 1.
-SECOND_PLACE = 18
-#: Share of equal tokens below which the full sets aren't compared; sketches of
-#: those of similar documents fall below it about once in a million.
-SKETCH_SHARE = 0.62
+#: Chance that the sketches of two documents of just the sought overlap agree
+#: in too few tokens for their full sets to be compared, at most.
+MISSED_BY_SKETCH = 3e-6
 #: Ids that are broadcast to pick documents, at most; more are joined.
 BROADCAST_IDS = 2_000_000
 
@@ -108,11 +108,27 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 # ---------------------------------------------------------------------------
 
 
-def _children(node: str, tokens: str) -> F.Column:
+def second_place(percent: int) -> int:
+    """Chance in percent that a node is split at a second place, so that a pair
+    of this overlap stays together along one path on average."""
+    return round(100 * (100 / percent - 1))
+
+
+def least_equal_tokens(percent: int) -> int:
+    """Equal tokens from which on the full sets are compared."""
+    share, below = percent / 100, 0.0
+    for equal in range(TOKENS):
+        below += comb(TOKENS, equal) * share**equal * (1 - share) ** (TOKENS - equal)
+        if below > MISSED_BY_SKETCH:
+            return equal
+    return TOKENS
+
+
+def _children(node: str, tokens: str, percent: int) -> F.Column:
     """The nodes into which a member with these tokens moves from its node."""
     place = lambda k: F.get(tokens, F.pmod(F.xxhash64(node, F.lit(k)), F.lit(TOKENS)).cast("int"))
     child = lambda k: F.xxhash64(node, F.lit(k), place(k))
-    second = F.when(F.pmod(F.xxhash64(node, F.lit(0)), F.lit(100)) < SECOND_PLACE, child(2))
+    second = F.when(F.pmod(F.xxhash64(node, F.lit(0)), F.lit(100)) < second_place(percent), child(2))
     return F.array_compact(F.array(child(1), second))
 
 
@@ -169,7 +185,7 @@ def _rest_of_families(large: DataFrame, components: DataFrame, store: Callable[[
 
 
 def small_nodes(
-    documents: DataFrame, store: Callable[[DataFrame, str], DataFrame]
+    documents: DataFrame, store: Callable[[DataFrame, str], DataFrame], percent: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """``node`` and ``id`` for the small nodes of all trees that hold more than
     one of ``documents`` (``id`` and ``tokens``), and for the large nodes that
@@ -184,7 +200,8 @@ def small_nodes(
         large = sized.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             return found, None
-        members = large.join(documents, "id").select(F.explode(_children("node", "tokens")).alias("node"), "id").distinct()
+        children = F.explode(_children("node", "tokens", percent))
+        members = large.join(documents, "id").select(children.alias("node"), "id").distinct()
     return found.union(_blocks(large, documents)), large
 
 
@@ -193,19 +210,19 @@ def small_nodes(
 # ---------------------------------------------------------------------------
 
 
-def alike_sketches(tokens: np.ndarray) -> np.ndarray:
-    """Which rows of tokens agree in at least SKETCH_SHARE of them."""
+def alike_sketches(tokens: np.ndarray, least_equal: int) -> np.ndarray:
+    """Which rows of tokens agree in at least ``least_equal`` of them."""
     if len(tokens) <= 32:
         equal = (tokens[:, None] == tokens[None]).sum(axis=2)
     else:
         equal = np.zeros((len(tokens), len(tokens)), np.uint8)
         for column in tokens.T:
             equal += column[:, None] == column[None, :]
-    return equal >= SKETCH_SHARE * tokens.shape[1]
+    return equal >= least_equal
 
 
-def alike_sets(runs: list[bytes]) -> np.ndarray:
-    """Which sets of hashes overlap by at least PERCENT of their union, exactly."""
+def alike_sets(runs: list[bytes], percent: int) -> np.ndarray:
+    """Which sets of hashes overlap by at least ``percent`` of their union, exactly."""
     sets = [np.frombuffer(r, np.uint64) for r in runs]
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -221,7 +238,7 @@ def alike_sets(runs: list[bytes]) -> np.ndarray:
         has = np.zeros((len(sets), step), np.float32)
         has[owner[at], value[at] - first] = 1
         both += (has @ has.T).astype(np.int64)
-    return 100 * both >= PERCENT * (sizes[:, None] + sizes[None, :] - both)
+    return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
 
 
 def _connected_in_groups(
@@ -286,9 +303,11 @@ def _full_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> D
 # ---------------------------------------------------------------------------
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT
+) -> DataFrame:
     """Per row: ``id_col``, ``n_shingles`` (size of its set), ``component_id``
-    (the smallest id connected with it by links of at least PERCENT overlap,
+    (the smallest id connected with it by links of at least ``percent`` overlap,
     itself included) and ``kept`` (``id_col = component_id``).
 
     Documents without words, or with a NULL text, are linked with nothing.
@@ -312,9 +331,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     documents = classes.select("id", "tokens")
 
+    least_equal = least_equal_tokens(percent)
+
     def links_in(nodes: DataFrame, name: str) -> DataFrame:
         alike = _connected_in_groups(
-            nodes.join(documents, "id"), "node", "tokens", lambda tokens: alike_sketches(np.array(tokens)), "part", _same_members
+            nodes.join(documents, "id"),
+            "node",
+            "tokens",
+            lambda tokens: alike_sketches(np.array(tokens), least_equal),
+            "part",
+            _same_members,
         )
         # Trees find the same small groups again and again; each is compared once.
         groups = store(alike.distinct(), f"{name}-groups")
@@ -323,10 +349,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             groups = groups.join(unsettled.select("part").distinct(), "part", "left_semi")
         sets = store(_full_sets(docs, groups.select("id").distinct(), id_col, text_col), f"{name}-sets")
         return _connected_in_groups(
-            groups.join(sets, "id"), "part", "runs", alike_sets, "linked", lambda ids: int(ids[0])
+            groups.join(sets, "id"), "part", "runs", lambda runs: alike_sets(runs, percent), "linked", lambda ids: int(ids[0])
         )
 
-    nodes, large = small_nodes(documents, store)
+    nodes, large = small_nodes(documents, store, percent)
     components = connected_components(links_in(nodes, "nodes"), "id", "linked")
     if large is not None:
         rest = store(_rest_of_families(large, components, store), "rest")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import language_id, near_duplicates
 from ledgerlake.llm.fingerprints import RUN, WINDOW, compare_with_edits, fingerprint, likeness, positions
 from ledgerlake.llm.near_duplicates import near_duplicate_groups
@@ -163,6 +164,17 @@ def test_near_duplicates_within_a_family_of_less_similar_texts(spark, monkeypatc
     assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == expected
 
 
+def test_the_corpus_keeps_one_of_texts_that_overlap_by_four_fifths(spark):
+    draw = random.Random(9)
+    words = sentences(draw, 304).split(" ")
+    other = [f"edited{i}" if i % 50 == 20 else word for i, word in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(other)), (3, sentences(draw, 300))]
+    runs = [{tuple(t.split()[k : k + 5]) for k in range(300)} for _, t in rows]
+    assert 0.8 <= len(runs[0] & runs[1]) / len(runs[0] | runs[1]) < 0.85
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [1, 3]
+
+
 def test_near_duplicates_of_no_documents(no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
