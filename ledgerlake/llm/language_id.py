@@ -154,7 +154,9 @@ def _chunks(order: np.ndarray, documents: list[np.ndarray]) -> Iterator[np.ndarr
 
 def predict(texts: Sequence[str | None], scores: WordScores) -> pd.DataFrame:
     """``lang`` and ``score`` of each text; undetermined with score 0 if it is
-    None or has no letter."""
+    None or has no letter, or if the model has no languages."""
+    if not scores.model.languages:
+        return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts)})
     scores.trim()
     documents = [scores.rows(text or "") for text in texts]
     scores.complete()
@@ -229,10 +231,11 @@ def fit(
     texts: Sequence[str], labels: Sequence[str], sequences: int = 8_000, rounds: int = 2, seed: int = 7
 ) -> LanguageModel:
     """A model from labelled texts, by stochastic gradient ascent with a step
-    for each weight that shrinks as the weight is moved."""
+    for each weight that shrinks as the weight is moved.  Without texts, the
+    model has no languages and leaves every text undetermined."""
     languages = tuple(sorted(set(labels)))
     if not languages:
-        raise ValueError("language identification needs at least one labelled text")
+        return LanguageModel((), np.zeros((WEIGHT_ROWS + 1, 0), np.float32), np.zeros((0, 0)))
     words: dict[int, list[str]] = {i: [] for i in range(len(languages))}
     for text, label in zip(texts, labels):
         words[languages.index(label)] += filter(None, map(plain, text.split()))

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlake.llm import language_id, near_duplicates
+from ledgerlake.llm import jobs, language_id, near_duplicates
 from ledgerlake.llm.fingerprints import RUN, WINDOW, compare_with_edits, fingerprint, likeness, positions
 from ledgerlake.llm.near_duplicates import near_duplicate_groups
 from ledgerlake.llm.quality_rules import judge_quality, keep_good
@@ -212,3 +212,12 @@ def test_language_job_on_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count()
     assert {r.lang_pred for r in rows} == {"en", "und"}
     assert language_id.identify_languages(no_docs, model).count() == 0
+
+
+def test_languages_without_labelled_texts(spark, odd_docs, no_docs, tmp_path):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    rows = language_id.identify_languages(odd_docs, language_id.fit_language_model(unlabelled)).collect()
+    assert len(rows) == odd_docs.count() and {(r.lang_pred, r.score) for r in rows} == {("und", 0.0)}
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.document_languages(spark, str(tmp_path)).count() == 0
+    assert corpus_pipeline.known_language(spark, no_docs, str(tmp_path)).count() == 0
