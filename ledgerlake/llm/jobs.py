@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     byte_pairs,
+    centroid_clusters,
     fingerprints,
     language_id,
     main_text,
     near_duplicates,
     packing,
+    quality_model,
     quality_rules,
     token_counts,
     url_filters,
@@ -119,3 +121,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens every document has for a sentence-piece model."""
     return token_counts.count_tokens(documents(spark, folder), vocabulary_file("piece_bpe_32k.model"), MODEL_TOKENS)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with its centroid's digest."""
+    clusters = centroid_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return clusters.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, by a model fitted on the labels of
+    four fifths of them; ``held_out`` marks the others."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_model.fit_quality_model(docs, labels.where(~held_out))
+    return quality_model.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
