@@ -15,6 +15,8 @@ back into a double once, which makes every total independent of row order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -99,6 +101,32 @@ def fixed_point_sum(c: Column | str, scale: int = PRODUCT_SCALE) -> Column:
     return F.when(F.count(c) > 0, F.when(large.isNull(), from_units).otherwise(with_large))
 
 
+# Amounts below this are added as whole units and a fraction.
+AMOUNT_LIMIT = 1e9
+AMOUNT_SCALE = 8
+
+
+def exact_total(c: Column | str) -> Column:
+    """Order-independent sum of double amounts, each rounded to 8 places.
+
+    Whole parts and fractions are added as two integers, which is much faster
+    than a decimal conversion per row; only amounts of AMOUNT_LIMIT or more take
+    that path.  The result is a decimal; NULLs are skipped, and the sum of no
+    values is NULL.
+    """
+    c = _col(c)
+    small = F.abs(c) < F.lit(AMOUNT_LIMIT)
+    whole = F.sum(F.when(small, F.floor(c)))
+    fraction = F.sum(F.when(small, F.rint((c - F.floor(c)) * F.lit(10.0**AMOUNT_SCALE)).cast("long")))
+    large = F.sum(F.when(~small, c.cast(DecimalType(28, AMOUNT_SCALE))))
+    none = F.lit(0).cast(DecimalType(28, AMOUNT_SCALE))
+    unit = F.lit(Decimal(1).scaleb(-AMOUNT_SCALE))
+    parts = F.coalesce(whole.cast(DecimalType(28, AMOUNT_SCALE)), none) + F.coalesce(
+        fraction.cast(DecimalType(19, 0)) * unit, none
+    )
+    return F.when(F.count(c) > 0, parts + F.coalesce(large, none))
+
+
 def round_decimal_sum(c: Column | str, places: int) -> Column:
     """Sum of exact decimal products, rounded half away from zero, as double."""
     return F.round(F.sum(_col(c)), places).cast("double")

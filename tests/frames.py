@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import duckdb
 
-INPUT_TABLES = ("holdings", "market_prices", "security_master", "esg_scores")
+INPUT_TABLES = ("holdings", "market_prices", "security_master", "esg_scores", "trades", "fx_rates")
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
