@@ -13,6 +13,8 @@ when their measured size allows and sort-merges otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,37 +22,28 @@ from ledgerlake.functions import exact_sum, parse_number, percent_of, round_half
 from ledgerlake.functions.numeric import PRODUCT_SCALE
 
 
-def exposure(
-    weights: DataFrame,
-    master: DataFrame,
-    by: str,
-    value_name: str | None = None,
-    pct_name: str | None = None,
-    group_name: str | None = None,
-) -> DataFrame:
+def exposure(weights: DataFrame, master: DataFrame, by: str) -> DataFrame:
     """Market value and percent of each portfolio per value of a master column.
 
     One row per portfolio_id and value of ``by`` (NULL is its own group).
     The portfolio total is carried from ``weights`` rather than recomputed,
     so lots without a master record still count in the denominator.
     """
-    value_name = value_name or f"{by}_market_value"
-    pct_name = pct_name or f"{by}_weight_pct"
-    group_name = group_name or by
+    value_name = f"{by}_market_value"
     lots = weights.where(F.col("portfolio_id").isNotNull()).select(
         "portfolio_id", "ticker", "market_value", "portfolio_value"
     )
-    attrs = master.select("ticker", F.col(by).alias(group_name))
-    grouped = lots.join(attrs, "ticker", "inner").groupBy("portfolio_id", group_name).agg(
+    attrs = master.select("ticker", by)
+    grouped = lots.join(attrs, "ticker", "inner").groupBy("portfolio_id", by).agg(
         exact_sum("market_value").alias(value_name),
         F.max("portfolio_value").alias("portfolio_value"),
     )
     return grouped.select(
         "portfolio_id",
-        group_name,
+        by,
         value_name,
         "portfolio_value",
-        percent_of(value_name, "portfolio_value", 2).alias(pct_name),
+        percent_of(value_name, "portfolio_value", 2).alias(f"{by}_weight_pct"),
     )
 
 
@@ -64,16 +57,23 @@ def country_exposure(weights: DataFrame, master: DataFrame) -> DataFrame:
     return exposure(weights, master, "country")
 
 
-def exposure_by_attribute(weights: DataFrame, master: DataFrame, by: str) -> DataFrame:
-    """Exposure by any master column, with generic column names."""
-    return exposure(
-        weights,
-        master,
-        by,
-        value_name="exposure_market_value",
-        pct_name="exposure_weight_pct",
-        group_name="attribute_value",
+def exposure_by_attribute(weights: DataFrame, master: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exposure by several master columns at once, named in ``attribute``.
+
+    Every master record becomes a row per column, so positions are joined and
+    added up once, however many columns there are.
+    """
+    entry = lambda c: F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("attribute_value"))
+    attributes = master.select("ticker", F.inline(F.array(*map(entry, by))))
+    lots = weights.where(F.col("portfolio_id").isNotNull()).select(
+        "portfolio_id", "ticker", "market_value", "portfolio_value"
+    )
+    keys = ["attribute", "portfolio_id", "attribute_value"]
+    grouped = lots.join(attributes, "ticker").groupBy(*keys).agg(
+        exact_sum("market_value").alias("exposure_market_value"), F.max("portfolio_value").alias("portfolio_value")
     )
+    share = percent_of("exposure_market_value", "portfolio_value", 2)
+    return grouped.select(*keys, "exposure_market_value", "portfolio_value", share.alias("exposure_weight_pct"))
 
 
 def typed_scores(scores: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ the stored table read back.  Report-style jobs return a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -21,12 +22,17 @@ from ledgerlake.functions.dates import utc_date
 from ledgerlake.operators import (
     approximate,
     clustering,
+    currencies,
+    drivers,
     exposure,
     holdings,
     marts,
     performance,
     prices,
     quality,
+    realised,
+    restatements,
+    trades,
     valuation,
 )
 from ledgerlake.plans.refresh import Refresh, RefreshOptions, full_refresh
@@ -35,9 +41,11 @@ from ledgerlake.sources import ingest
 from ledgerlake.sources.storage import read_table, write_table
 from ledgerlake.sources.inputs import (
     ESG_SCORES,
+    FX_RATES,
     HOLDINGS,
     MARKET_PRICES,
     SECURITY_MASTER,
+    TRADES,
     read_input,
     read_inputs,
 )
@@ -69,6 +77,14 @@ def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, ESG_SCORES)
 
 
+def _trades(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_input(spark, source_dir, TRADES)
+
+
+def _securities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.dim_security(_master(spark, source_dir))
+
+
 def stored_table(
     spark: SparkSession, source_dir: str, layer: str, name: str, options: RefreshOptions | None = None
 ) -> DataFrame:
@@ -222,8 +238,8 @@ def as_of_positions_job(
     return valuation.as_of_positions(_holdings(spark, source_dir), _bars(spark, source_dir), valuation_date)
 
 
-def exposure_by_attribute_job(spark: SparkSession, source_dir: str, by: str = "currency") -> DataFrame:
-    """Exposure of each portfolio by any security master column."""
+def exposure_by_attribute_job(spark: SparkSession, source_dir: str, by: Sequence[str] = ("currency", "exchange")) -> DataFrame:
+    """Exposure of each portfolio by any security master columns."""
     return exposure.exposure_by_attribute(_weights(spark, source_dir), _master(spark, source_dir), by)
 
 
@@ -537,3 +553,85 @@ def esg_score_imputation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.esg_score_imputation(
         marts.dim_security(_master(spark, source_dir)), _returns(spark, source_dir), _scores(spark, source_dir), held
     )
+
+
+# ---------------------------------------------------------------------------
+# Trade history
+# ---------------------------------------------------------------------------
+
+
+def realised_gains_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Realised profit of every sale, matched to the oldest purchases."""
+    return trades.realised_gains(_trades(spark, source_dir))
+
+
+def holdings_from_trades_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases with units left, written as a holdings file and read back."""
+    lots = trades.open_lots(_trades(spark, source_dir), _securities(spark, source_dir))
+    path = f"{new_run_root(spark, 'holdings_from_trades')}/landing/holdings"
+    ingest.write_text_csv(lots, path)
+    return ingest.read_text_csv(spark, path, lots.schema)
+
+
+def wash_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales at a loss whose units were bought back within 30 days."""
+    return trades.wash_sales(_trades(spark, source_dir))
+
+
+def realised_portfolio_returns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily return of what each portfolio really held, bought and sold."""
+    return realised.realised_portfolio_returns(_trades(spark, source_dir), _bars(spark, source_dir))
+
+
+def money_weighted_returns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the money in each portfolio earned, given when it came and went."""
+    return realised.money_weighted_returns(_trades(spark, source_dir), _bars(spark, source_dir))
+
+
+def value_restatements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end values that late or corrected records have changed since."""
+    return restatements.value_restatements(_trades(spark, source_dir), _bars(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Currencies, risk, benchmark and liquidity
+# ---------------------------------------------------------------------------
+
+BASE_CURRENCY = "EUR"
+
+
+def base_currency_valuation_job(spark: SparkSession, source_dir: str, base: str = BASE_CURRENCY) -> DataFrame:
+    """Value of each portfolio by currency, in that and in one base currency."""
+    return currencies.base_currency_valuation(
+        _positions(spark, source_dir), _securities(spark, source_dir), read_input(spark, source_dir, FX_RATES), base
+    )
+
+
+def currency_return_effect_job(spark: SparkSession, source_dir: str, base: str = BASE_CURRENCY) -> DataFrame:
+    """Daily return in one base currency, by prices and by exchange rates."""
+    return currencies.currency_return_effect(
+        _positions(spark, source_dir),
+        _returns(spark, source_dir),
+        _securities(spark, source_dir),
+        read_input(spark, source_dir, FX_RATES),
+        base,
+    )
+
+
+def risk_contributions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ticker's share of its portfolio's volatility."""
+    return drivers.risk_contributions(_returns(spark, source_dir), _weights(spark, source_dir))
+
+
+def benchmark_attribution_job(
+    spark: SparkSession, source_dir: str, start: dt.date = VALUATION_DATE, end: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Each portfolio's result against the whole book, by sector."""
+    return drivers.benchmark_attribution(
+        _holdings(spark, source_dir), _bars(spark, source_dir), _securities(spark, source_dir), start, end
+    )
+
+
+def liquidity_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast each portfolio could be sold if all sold at once."""
+    return drivers.liquidity_profile(_positions(spark, source_dir), _bars(spark, source_dir))

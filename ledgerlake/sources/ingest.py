@@ -30,6 +30,13 @@ def read_text_csv(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).options(enforceSchema="false", **CSV_OPTIONS).csv(path)
 
 
+def write_text_csv(df: DataFrame, path: str) -> None:
+    """Writes header CSV files that :func:`read_text_csv` reads back unchanged;
+    NULL and blank text both become empty fields."""
+    keep_space = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.options(header="true", escape='"', nullValue="", emptyValue="", **keep_space).csv(path)
+
+
 def ingest_text_file(
     spark: SparkSession, path: str, schema: StructType, root: str, name: str, format: str = "parquet"
 ) -> DataFrame:

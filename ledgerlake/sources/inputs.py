@@ -23,6 +23,9 @@ HOLDINGS = "holdings"
 MARKET_PRICES = "market_prices"
 SECURITY_MASTER = "security_master"
 ESG_SCORES = "esg_scores"
+# Read by some jobs only; the daily refresh doesn't need them.
+TRADES = "trades"
+FX_RATES = "fx_rates"
 INPUTS = (HOLDINGS, MARKET_PRICES, SECURITY_MASTER, ESG_SCORES)
 
 # Holdings lots as text, the way the book of record delivers them.
