@@ -45,6 +45,8 @@ TREES = 8
 #: Members of a node that are compared exhaustively.
 SMALL_NODE = 1000
 DEPTH = 12
+#: Share of a node's members from which on a split leaves it whole.
+WHOLE = 0.8
 #: Chance that the sketches of two documents of just the sought overlap agree
 #: in too few tokens for their full sets to be compared, at most.
 MISSED_BY_SKETCH = 3e-6
@@ -132,17 +134,27 @@ def _children(node: str, tokens: str, percent: int) -> F.Column:
     return F.array_compact(F.array(child(1), second))
 
 
-def _blocks(large: DataFrame, documents: DataFrame) -> DataFrame:
-    """Members of large nodes in blocks of about half of SMALL_NODE, each with
-    the member that agrees most with the node's most frequent tokens."""
-    members = large.join(documents, "id")
-    seen = members.select("node", F.posexplode("tokens").alias("at", "token")).groupBy("node", "at", "token").count()
-    usual = seen.groupBy("node", "at").agg(F.max_by("token", F.struct("count", "token")).alias("token"))
-    usual = usual.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("at", "token")))["token"].alias("usual"))
+def _families(whole: DataFrame) -> DataFrame:
+    """``family``, ``id`` and ``n`` (members of the family) for the members of
+    nodes that tokens don't split.  Nodes that share members, as those of
+    several trees do, are one family."""
+    first = whole.groupBy("node").agg(F.min("id").alias("first"))
+    same = connected_components(whole.join(first, "node"), "id", "first")
+    families = same.select(F.col("component").alias("family"), F.col("node").alias("id"))
+    return families.join(families.groupBy("family").agg(F.count("*").alias("n")), "family")
+
+
+def _blocks(families: DataFrame, documents: DataFrame) -> DataFrame:
+    """Members of families in blocks of about half of SMALL_NODE, each with the
+    member that agrees most with the family's most frequent tokens."""
+    members = families.join(documents, "id")
+    seen = members.select("family", F.posexplode("tokens").alias("at", "token")).groupBy("family", "at", "token").count()
+    usual = seen.groupBy("family", "at").agg(F.max_by("token", F.struct("count", "token")).alias("token"))
+    usual = usual.groupBy("family").agg(F.sort_array(F.collect_list(F.struct("at", "token")))["token"].alias("usual"))
     agreeing = F.size(F.filter(F.zip_with("tokens", "usual", lambda a, b: a == b), lambda same: same))
-    centres = members.join(usual, "node").groupBy("node").agg(F.max_by("id", F.struct(agreeing, "id")).alias("centre"))
-    placed = large.join(centres, "node").withColumn("blocks", F.ceil(2 * F.col("n") / SMALL_NODE))
-    block = lambda at: F.xxhash64("node", at.cast("long"))
+    centres = members.join(usual, "family").groupBy("family").agg(F.max_by("id", F.struct(agreeing, "id")).alias("centre"))
+    placed = families.join(centres, "family").withColumn("blocks", F.ceil(2 * F.col("n") / SMALL_NODE))
+    block = lambda at: F.xxhash64("family", at.cast("long"))
     own = placed.where("id != centre").select(block(F.pmod(F.xxhash64("id"), "blocks")).alias("node"), "id")
     shared = placed.where("id = centre").select(
         F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), block)).alias("node"), "id"
@@ -150,19 +162,16 @@ def _blocks(large: DataFrame, documents: DataFrame) -> DataFrame:
     return own.union(shared)
 
 
-def _rest_of_families(large: DataFrame, components: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _rest_of_families(families: DataFrame, components: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Pairs of blocks, as small nodes, in which every member of a family that
     isn't in the family's largest component meets all others.
 
-    Large nodes that share members are one family.  ``open`` tells the members
-    outside the largest component.
+    ``open`` tells the members outside the largest component.
     """
-    first = large.groupBy("node").agg(F.min("id").alias("first"))
-    same = connected_components(large.join(F.broadcast(first), "node"), "id", "first")
-    families = same.select(F.col("component").alias("family"), F.col("node").alias("id"))
     known = components.select(F.col("node").alias("id"), "component")
     members = store(
-        families.join(known, "id", "left").select("family", "id", F.coalesce("component", "id").alias("component")), "families"
+        families.join(known, "id", "left").select("family", "id", F.coalesce("component", "id").alias("component")),
+        "families-parts",
     )
     parts = members.groupBy("family", "component").agg(F.count("*").alias("n"))
     blocks = lambda n: F.ceil(2 * n / SMALL_NODE)
@@ -171,9 +180,7 @@ def _rest_of_families(large: DataFrame, components: DataFrame, store: Callable[[
         blocks(F.max("n")).alias("settled_blocks"),
         blocks(F.sum("n") - F.max("n")).alias("open_blocks"),
     )
-    placed = members.join(F.broadcast(settled.where("open_blocks > 0")), "family").withColumn(
-        "open", F.col("component") != F.col("settled")
-    )
+    placed = members.join(settled.where("open_blocks > 0"), "family").withColumn("open", F.col("component") != F.col("settled"))
     own = lambda count: F.pmod(F.xxhash64("id"), count)
     placed = placed.withColumn(
         "block", F.when(F.col("open"), own("open_blocks")).otherwise(F.col("open_blocks") + own("settled_blocks"))
@@ -188,10 +195,14 @@ def small_nodes(
     documents: DataFrame, store: Callable[[DataFrame, str], DataFrame], percent: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """``node`` and ``id`` for the small nodes of all trees that hold more than
-    one of ``documents`` (``id`` and ``tokens``), and for the large nodes that
-    tokens didn't split, if there are any; the small ones hold their blocks."""
+    one of ``documents`` (``id`` and ``tokens``), and the families whose nodes
+    tokens don't split, if there are any.
+
+    A node stops being split once most of its members would stay together, so
+    the rows made for a family don't grow with the depth of the trees.
+    """
     roots = F.array(*(F.xxhash64(F.lit(tree), F.get("tokens", F.lit(tree))) for tree in range(TREES)))
-    members, found = documents.select(F.explode(roots).alias("node"), "id"), None
+    members, found, whole = documents.select(F.explode(roots).alias("node"), "id"), None, None
     for depth in range(DEPTH + 1):
         sizes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         sized = store(members.join(sizes, "node"), f"depth-{depth}")
@@ -199,10 +210,20 @@ def small_nodes(
         found = small if found is None else found.union(small)
         large = sized.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
-            return found, None
-        children = F.explode(_children("node", "tokens", percent))
-        members = large.join(documents, "id").select(children.alias("node"), "id").distinct()
-    return found.union(_blocks(large, documents)), large
+            break
+        unsplit = large
+        if depth < DEPTH:
+            children = F.explode(_children("node", "tokens", percent))
+            split = store(large.join(documents, "id").select("node", "n", children.alias("child"), "id"), f"split-{depth}")
+            largest = split.groupBy("node", "n", "child").agg(F.count_distinct("id").alias("kept")).where(F.col("kept") >= WHOLE * F.col("n"))
+            stays = largest.select("node").distinct()
+            unsplit = large.join(stays, "node", "left_semi")
+            members = split.join(stays, "node", "left_anti").select(F.col("child").alias("node"), "id").distinct()
+        unsplit = unsplit.select("node", "id")
+        whole = unsplit if whole is None else whole.union(unsplit)
+    if whole is None or whole.isEmpty():
+        return found, None
+    return found, store(_families(whole), "families")
 
 
 # ---------------------------------------------------------------------------
@@ -352,10 +373,12 @@ def near_duplicate_groups(
             groups.join(sets, "id"), "part", "runs", lambda runs: alike_sets(runs, percent), "linked", lambda ids: int(ids[0])
         )
 
-    nodes, large = small_nodes(documents, store, percent)
+    nodes, families = small_nodes(documents, store, percent)
+    if families is not None:
+        nodes = nodes.union(_blocks(families, documents))
     components = connected_components(links_in(nodes, "nodes"), "id", "linked")
-    if large is not None:
-        rest = store(_rest_of_families(large, components, store), "rest")
+    if families is not None:
+        rest = store(_rest_of_families(families, components, store), "rest")
         more = links_in(rest, "rest").select("id", "linked")
         components = connected_components(components.toDF("id", "linked").union(more), "id", "linked")
     components = components.withColumnRenamed("node", "id")
