@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.vocabulary import SPLIT_PATTERN, ranks_of, read_vocabulary
 
-CACHED_WORDS = 1_000_000
+#: Memory for the words that a worker has met and their ids, roughly.
+CACHED_BYTES = 64_000_000
+#: What a word takes besides its letters and ids.
+ENTRY_BYTES = 200
 #: Characters of the texts that are split before their new words are folded.
 CHARS_AT_ONCE = 2_000_000
 NO_TOKEN = np.iinfo(np.int64).max
@@ -44,6 +47,7 @@ class BytePairs:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.joined = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.words: dict[str, bytes] = {}
+        self.cached = 0
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -86,10 +90,13 @@ class BytePairs:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         for some in _by_size(texts):
             split = [self.split(text) for text in some]
-            if len(self.words) > CACHED_WORDS:
+            if self.cached > CACHED_BYTES:
                 self.words.clear()
+                self.cached = 0
             if new := list(set().union(*split) - self.words.keys()):
-                self.words.update(zip(new, self.fold([w.encode() for w in new])))
+                ids = self.fold([w.encode() for w in new])
+                self.words.update(zip(new, ids))
+                self.cached += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, ids))
             yield from (b"".join(map(self.words.__getitem__, words)) for words in split)
 
     def decode(self, ids: bytes) -> bytes:
@@ -121,19 +128,26 @@ def _byte_pairs(vocabulary: bytes) -> BytePairs:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
 ) -> DataFrame:
     """Per row: ``id_col`` and ``ids``, the text's token ids as little-endian
-    unsigned 32-bit integers.  A NULL or empty text has none."""
+    unsigned 32-bit integers.  A NULL or empty text has none.
+
+    With ``decoded``, also the bytes that the ids stand for: the same worker
+    decodes what it has just encoded, with one copy of the vocabulary.
+    """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pairs = _byte_pairs(vocabulary.value)
         for texts in batches:
-            yield pd.Series(list(pairs.encode(texts)), dtype=object)
+            ids = list(pairs.encode(texts))
+            back = map(pairs.decode, ids) if decoded else [None] * len(ids)
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(list(back), dtype=object)})
 
-    return docs.select(id_col, ids(F.coalesce(F.col(text_col), F.lit(""))).alias("ids"))
+    rows = docs.select(id_col, encoded(F.coalesce(F.col(text_col), F.lit(""))).alias("_encoded"))
+    return rows.select(id_col, "_encoded.ids", *(["_encoded.decoded"] if decoded else []))
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

@@ -104,8 +104,7 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document, decodes it again and gives digests of both."""
     vocabulary = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode_texts(documents(spark, folder), vocabulary)
-    return byte_pairs.decode_ids(encoded, vocabulary).select(
+    return byte_pairs.encode_texts(documents(spark, folder), vocabulary, decoded=True).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

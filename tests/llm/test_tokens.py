@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 from ledgerlake.llm.byte_pairs import BytePairs, decode_ids, encode_texts
 from ledgerlake.llm.packing import OpenSequences, cut_lengths, pack_documents, pack_pieces
 from ledgerlake.llm.token_counts import PreTokenLengths, count_tokens
-from ledgerlake.llm.vocabulary import byte_pair_encoder, read_vocabulary
+from ledgerlake.llm.vocabulary import SPLIT_PATTERN, byte_pair_encoder, read_vocabulary
 
 SPECIAL = {"<|endoftext|>": 50256}
 
@@ -77,6 +79,14 @@ def test_encoding_round_trip_of_odd_rows(odd_docs, no_docs, vocabularies):
     decoded = decode_ids(encode_texts(odd_docs, path), path).join(odd_docs, "doc_id")
     assert decoded.where("decoded = cast(coalesce(text, '') as binary)").count() == odd_docs.count()
     assert decode_ids(encode_texts(no_docs, path), path).count() == 0
+    at_once = encode_texts(odd_docs, path, decoded=True)
+    assert at_once.exceptAll(decoded.select(at_once.columns)).count() == 0
+
+
+def test_the_split_pattern_is_that_of_the_vocabularies(vocabularies):
+    described = re.search(r'PATTERN = r"""(.+?)"""', (vocabularies / "README.md").read_text())[1]
+    for text in ["", "it's  we'll\t\n x \u00bd", *random_texts(3000)]:
+        assert regex.findall(SPLIT_PATTERN, text) == regex.findall(described, text)
 
 
 def test_token_counts_agree_with_the_library(vocabularies):
