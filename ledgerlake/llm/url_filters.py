@@ -4,16 +4,17 @@ Rules name a host, with all its subdomains, and the start of a path; the
 longest one that fits decides.  All other urls are judged by a tree of path
 templates for each host:
 
-* a path segment that few of the host's urls have at its place is variable and
-  becomes a wildcard, so that ``/en/4711`` and ``/en/4712`` share ``/en/*``;
+* a path segment that few of the host's urls have at its place, for all the
+  different ones there are, is variable and becomes a wildcard, so that
+  ``/en/4711`` and ``/en/4712`` share ``/en/*``;
 * sibling branches, which differ only in their last fixed segment, are merged
   where their shares of unwanted urls don't differ significantly from what
   they have together;
 * a template is rejected if its share of unwanted urls among the labelled
   ones, smoothed towards the share of all urls, is high.
 
-Only counts are grouped, each combined before it is shuffled, and a host with a
-large part of all urls meets its fixed segments in many tasks.
+Templates are found for distinct paths only.  Fixed segments are joined by host,
+place and segment, so no task holds all of a host's urls or segments.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.skew import SPLITS, hot_keys
-
-#: A fixed segment is that of at least so many, and such a share, of a host's urls.
+#: A fixed segment is that of at least so many of a host's urls, and of more than
+#: the square root of the number of different segments at its place.  So a section
+#: stays fixed however small its share of a large host is, and numbers never do.
 FIXED_COUNT = 3
-FIXED_SHARE = 0.02
 #: Standard errors by which a branch must differ from its siblings to stand alone.
 DIFFERENT = 2.0
 SMOOTHING = 1.0
@@ -57,7 +57,7 @@ def path_of(url: Column) -> Column:
 
 def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     """A struct of the longest fitting rule's ``rule`` and ``verdict``, or NULL."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         found = F.when(
@@ -71,36 +71,26 @@ def looks_unwanted(host: Column, path: Column, words: Sequence[str] = UNWANTED_W
     return F.concat(host, path).rlike(rf"(?i)(?<![a-z])(?:{'|'.join(words)})(?![a-z])")
 
 
-def with_templates(urls: DataFrame) -> DataFrame:
+def with_templates(paths: DataFrame) -> DataFrame:
     """Adds ``template``, an array of segments with NULL for variable ones, to
-    rows with ``host`` and ``path``."""
-    parts = urls.withColumn("segments", F.array_remove(F.split("path", "/"), ""))
-    places = parts.select("host", F.posexplode("segments").alias("at", "segment"))
-    counts = places.groupBy("host", "at", "segment").agg(F.count("*").alias("n"))
-    totals = counts.groupBy("host", "at").agg(F.sum("n").alias("all"))
-    fixed = (
-        counts.where(F.col("n") >= FIXED_COUNT).join(totals, ["host", "at"])
-        .where(F.col("n") >= FIXED_SHARE * F.col("all"))
-        .groupBy("host").agg(F.collect_list(F.struct("at", "segment")).alias("fixed"))
-    )
-    # Copies of a hot host's fixed segments go to all the parts that its urls are dealt to.
-    hot = F.col("host").isin(hot_keys(urls, "host"))
-    part = F.when(hot, F.pmod(F.xxhash64(*urls.columns), F.lit(SPLITS)).cast("int")).otherwise(0)
-    parts = parts.withColumn("part", part)
-    copies = F.when(hot, F.sequence(F.lit(0), F.lit(SPLITS - 1))).otherwise(F.array(F.lit(0)))
-    fixed = fixed.withColumn("part", F.explode(copies))
-    template = F.transform(
-        "segments", lambda s, at: F.when(F.array_contains("fixed", F.struct(at.alias("at"), s.alias("segment"))), s)
+    distinct ``host`` and ``path`` with ``n``, the number of their urls."""
+    segments = F.array_remove(F.split("path", "/"), "")
+    places = paths.select("host", "path", "n", F.posexplode_outer(segments).alias("at", "segment"))
+    counts = places.where("at IS NOT NULL").groupBy("host", "at", "segment").agg(F.sum("n").alias("urls"))
+    siblings = counts.groupBy("host", "at").agg(F.count("*").alias("siblings"))
+    frequent = counts.where(F.col("urls") >= FIXED_COUNT).join(siblings, ["host", "at"])
+    fixed = frequent.where("urls * urls > siblings").select("host", "at", "segment", F.lit(True).alias("fixed"))
+    segment = F.struct("at", F.when(F.col("fixed"), F.col("segment")).alias("segment"))
+    templates = places.join(fixed, ["host", "at", "segment"], "left").groupBy("host", "path").agg(
+        F.sort_array(F.collect_list(F.when(F.col("at").isNotNull(), segment)))["segment"].alias("template")
     )
-    return parts.join(fixed, ["host", "part"], "left").withColumn("template", template).drop("segments", "fixed", "part")
+    return paths.join(templates, ["host", "path"])
 
 
-def rejected_templates(urls: DataFrame) -> DataFrame:
+def rejected_templates(paths: DataFrame) -> DataFrame:
     """``host`` and ``template`` of those to reject, from rows with ``host``,
-    ``template`` and ``unwanted`` (NULL where a url has no label)."""
-    leaves = urls.groupBy("host", "template").agg(
-        F.count("unwanted").alias("n"), F.count_if("unwanted").alias("bad")
-    )
+    ``template`` and how many of their urls are ``labelled`` and ``unwanted``."""
+    leaves = paths.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("unwanted").alias("bad"))
     last_fixed = F.array_max(F.transform("template", lambda s, at: F.when(s.isNotNull(), at)))
     branch = F.transform("template", lambda s, at: F.when(at != F.col("last"), s))
     leaves = leaves.withColumn("last", last_fixed).withColumn("branch", F.coalesce(branch, "template")).drop("last")
@@ -139,10 +129,13 @@ def judge_urls(
         path.alias("path"),
         (looks_unwanted(host, path) if unwanted is None else unwanted).alias("unwanted"),
     )
-    placed = with_templates(urls)
-    rejected = rejected_templates(placed).withColumn("rejected", F.lit(True))
-    same = ["host", "template"]
-    judged = placed.join(rejected, same, "left").withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
+    paths = urls.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.count("unwanted").alias("labelled"), F.count_if("unwanted").alias("unwanted")
+    )
+    placed = with_templates(paths)
+    rejected = placed.join(rejected_templates(placed), ["host", "template"], "left_semi")
+    marked = urls.join(rejected.select("host", "path", F.lit(True).alias("rejected")), ["host", "path"], "left")
+    judged = marked.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     by_template = F.when(F.col("rejected"), "block").otherwise("allow")
     return judged.select(
         F.col("id").alias(id_col), "host", "path", F.col("found.rule").alias("rule"),
