@@ -7,11 +7,14 @@ the main text.  The least density on the way from there up to the page's body
 is the threshold: other parts of the page that reach it belong to the text too,
 so that a text in several sections stays whole, and so do headings and short
 blocks between them.  A text in an ``article`` or ``main`` element is that
-whole element, with the other articles that reach the threshold.
+element without the menus, adverts and lists of links at its begin and end,
+together with the other articles that reach the threshold.
 
 Menus, adverts and lists of links fall below the threshold whatever they are
 called.  Elements that can only surround a text, by their tag, role or class
-(forms, comments and so on), are neither chosen nor copied.
+(footers, comments and so on), are neither chosen nor copied.  A form or a class
+is only a hint, though: an element that holds most of the page's text is no
+advert, whatever it is called.
 
 One pass over a page's tags builds the elements; a page takes memory in
 proportion to its own length.
@@ -23,7 +26,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -54,13 +57,16 @@ TEXT_TAGS = HEADINGS | frozenset("p li dt dd pre blockquote tr".split())
 #: A block with at least this share of its characters in links, and sparser
 #: than what it lies in, is a menu, an advert or a list of links.
 LINKED_SHARE = 0.25
-SURROUNDING_TAGS = frozenset("nav footer aside form button select menu dialog head".split())
+SURROUNDING_TAGS = frozenset("nav footer aside button select menu dialog head".split())
+#: Tags of lists, which belong to a text where they stand between its paragraphs.
+LIST_TAGS = frozenset("ul ol dl table".split())
 #: Words of a class, id or role that mark what surrounds a text.
 SURROUNDING_NAMES = frozenset(
     "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 #: An open element of the first kind ends where one of the second begins.
 CLOSED_BY = {
     "p": frozenset(
@@ -84,6 +90,7 @@ class Element:
     tag: str
     parent: Element | None = None
     surrounds: bool = False
+    hint: str = ""  # why it may surround the text, if only its form or name says so
     begin: int = 0  # places in the page's list of text parts
     end: int = 0
     loose_chars: int = 0  # outside its children
@@ -91,6 +98,8 @@ class Element:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    titles: int = 0  # headings of the first level
+    paragraphs: int = 0
     children: list[Element] = field(default_factory=list)
 
 
@@ -98,20 +107,35 @@ class Element:
 class Page:
     root: Element
     elements: list[Element]
-    #: Text parts in page order, each with whether it surrounds the text; None ends a block.
-    parts: list[tuple[str, bool] | None]
+    #: Text parts in page order, each with its element; None ends a block.
+    parts: list[tuple[str, Element] | None]
 
 
-def _surrounds(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.surrounds or tag in SURROUNDING_TAGS:
-        return True
+def _surroundings(tag: str, attributes: str, parent: Element) -> tuple[bool, str]:
+    """Whether an element surrounds the text by its tag, and else a word that
+    hints at it."""
+    if tag in SURROUNDING_TAGS:
+        return True, ""
     names = set()
     if "=" in attributes and tag not in ("html", "body", "main", "article"):
         values = (next(filter(None, m), "") for m in _names.findall(attributes))
         names = {word.lower() for value in values for word in _word.findall(value)}
     if tag == "header" or names & {"header", "masthead"}:
-        return not _inside_article(parent)  # an article's own header holds its title
-    return bool(names & SURROUNDING_NAMES)
+        return not _inside_article(parent), ""  # an article's own header holds its title
+    return False, min(names & SURROUNDING_NAMES, default="form" if tag == "form" else "")
+
+
+def _settle_hints(page: Page) -> None:
+    """Follows the hints, but for elements with most of the text that no tag
+    rules out, if they are built like a text: with a title or paragraphs.
+    Comments can be longer than what they are about, so for those only the
+    page's title counts."""
+    ruled_out = sum(e.chars for e in page.elements if e.surrounds and not e.parent.surrounds)
+    text = page.root.chars - ruled_out
+    for e in page.elements[1:]:  # parents come before their children
+        built_like_text = e.titles or (e.paragraphs > 1 and e.hint not in COMMENT_NAMES)
+        is_text = built_like_text and 2 * e.chars > text
+        e.surrounds |= e.parent.surrounds or bool(e.hint and not is_text)
 
 
 def _inside_article(element: Element | None) -> bool:
@@ -132,7 +156,7 @@ def parse(page: str) -> Page:
     def text(until: int) -> None:
         if raw := page[at:until]:
             part = html.unescape(raw) if "&" in raw else raw
-            parts.append((part, now.surrounds))
+            parts.append((part, now))
             now.loose_chars += len(_white_space.sub("", part))
 
     def close(element: Element) -> Element:
@@ -148,7 +172,7 @@ def parse(page: str) -> Page:
         if tag not in INLINE_TAGS:
             parts.append(None)
         elif tag == "br":
-            parts.append((" ", now.surrounds))
+            parts.append((" ", now))
         if m["end"]:
             if still_open[tag] > 0 and tag not in ("body", "html"):  # what follows those still belongs to them
                 while now.tag != tag:
@@ -165,7 +189,8 @@ def parse(page: str) -> Page:
         now.tags += 1
         if tag in EMPTY_TAGS or m["attributes"].endswith("/"):
             continue
-        child = Element(tag, now, _surrounds(tag, m["attributes"], now), len(parts))
+        by_tag, hint = _surroundings(tag, m["attributes"], now)
+        child = Element(tag, now, now.surrounds or by_tag, hint, len(parts), titles=int(tag == "h1"), paragraphs=int(tag == "p"))
         now.children.append(child)
         elements.append(child)
         still_open[tag] += 1
@@ -183,7 +208,11 @@ def parse(page: str) -> Page:
             around.tags += element.tags
             around.link_chars += element.link_chars
             around.link_tags += element.link_tags
-    return Page(root, elements, parts)
+            around.titles += element.titles
+            around.paragraphs += element.paragraphs
+    parsed = Page(root, elements, parts)
+    _settle_hints(parsed)
+    return parsed
 
 
 def density(element: Element, body: Element) -> float:
@@ -207,6 +236,26 @@ def _around(element: Element, top: Element) -> Iterator[Element]:
     yield top
 
 
+def _linked_edges(home: Element, best: Element, linked: Callable[[Element, Element], bool]) -> list[Element]:
+    """Blocks of links in front of and behind the text of an element, and those
+    between its paragraphs that aren't lists."""
+    left, holder = [], home
+    while True:
+        blocks = [c for c in holder.children if not c.surrounds and c.tag not in INLINE_TAGS and c.chars]
+        text = [i for i, c in enumerate(blocks) if c.tag in TEXT_TAGS or not linked(c, holder)]
+        for i, c in enumerate(blocks):
+            between = text and text[0] < i < text[-1]
+            if text and i not in text and not (between and c.tag in LIST_TAGS):
+                left.append(c)
+        # The text may lie deeper, beside further blocks of links.
+        inner = next((c for c in blocks if c is not best and c.begin <= best.begin and best.end <= c.end), None)
+        if inner is None or holder is best:
+            inner = best if best in blocks else None
+        if inner is None or inner in left:
+            return left
+        holder = inner
+
+
 def main_elements(page: Page) -> tuple[list[Element], list[Element]]:
     """The elements that hold the main text, and those inside them that don't
     belong to it."""
@@ -227,13 +276,14 @@ def main_elements(page: Page) -> tuple[list[Element], list[Element]]:
     best = densest[id(body)]
     threshold = min(densities[id(e)] for e in _around(best, body))
 
+    def linked(e: Element, around: Element) -> bool:
+        return e.link_chars >= LINKED_SHARE * max(e.chars, 1) and densities[id(e)] < densities[id(around)]
+
     home = next((e for e in _around(best, body) if e.tag in ("article", "main")), None)
     if home is not None:
         alike = [e for e in inside if e.tag == "article" and densities[id(e)] >= threshold]
-        return [home, *(alike if home.tag == "article" else [])], []
-
-    def linked(e: Element, around: Element) -> bool:
-        return e.link_chars >= LINKED_SHARE * max(e.chars, 1) and densities[id(e)] < densities[id(around)]
+        homes = [home, *(alike if home.tag == "article" else [])]
+        return homes, [block for e in homes for block in _linked_edges(e, best, linked)]
 
     # A sparse element is left with all that lies in it.
     dense, chosen = {id(body)}, {id(best): best}
@@ -251,7 +301,11 @@ def main_elements(page: Page) -> tuple[list[Element], list[Element]]:
     for around in holding.values():
         blocks = [c for c in around.children if id(c) in densities and c.tag not in INLINE_TAGS]
         if id(around) in chosen:
-            left += [c for c in blocks if c.tag not in TEXT_TAGS and id(c) not in holding and linked(c, around)]
+            text = [i for i, c in enumerate(blocks) if c.tag in TEXT_TAGS]
+            for i, c in enumerate(blocks):
+                in_text = c.tag in TEXT_TAGS or (c.tag in LIST_TAGS and text and text[0] < i < text[-1])
+                if not in_text and id(c) not in holding and linked(c, around):
+                    left.append(c)
             continue
         found, between = False, []
         for c in blocks:
@@ -280,7 +334,7 @@ def main_text(page: str | None) -> str:
     for part, copy in zip(parsed.parts, copied.tolist()):
         if part is None:
             blocks.append([])
-        elif copy and not part[1]:
+        elif copy and not part[1].surrounds:
             blocks[-1].append(part[0])
     lines = (_white_space.sub(" ", "".join(block)).strip() for block in blocks)
     return "\n".join(filter(None, lines))

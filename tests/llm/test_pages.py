@@ -5,8 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import random
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.main_text import extract_main_text, main_text
 from ledgerlake.llm.url_filters import UrlRule, judge_urls
@@ -60,6 +63,33 @@ def test_menus_and_adverts_without_telling_names_are_left_out(page, text):
     assert main_text(page) == text.replace("  ", " ")
 
 
+LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>Reference number {i}</a></li>" for i in range(3)) + "</ul>"
+LINK_LINES = "\n".join(f"Reference number {i}" for i in range(3))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body>{MENU}<form action='/'><h1>Title</h1>{TEXT}</form>{ADVERT}</body>",
+        f"<body>{MENU}<form><article><h1>Title</h1>{TEXT}</article></form></body>",
+        f"<body>{MENU}<div class='topic-social'><article><h1>Title</h1>{TEXT}</article></div></body>",
+        f"<body>{MENU}<div class='post ad-free'><h1>Title</h1>{TEXT}</div><div><a href='/'>Some other words.</a></div></body>",
+        f"<body><div class='comments-open'><h1>Title</h1>{TEXT}<div class=comments><p>{PROSE * 2}</p></div></div></body>",
+        f"<body><main>{MENU}<h1>Title</h1>{TEXT}{ADVERT}</main></body>",
+        f"<body><main>{MENU}<div><h1>Title</h1>{TEXT}</div>{ADVERT}</main></body>",
+        f"<body><article><h1>Title</h1>{TEXT}{LINKS}</article></body>",
+    ],
+)
+def test_names_and_tags_are_only_hints(page):
+    assert main_text(page) == f"Title\n{TEXT_LINES}".replace("  ", " ")
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_linked_references_between_paragraphs_stay(tag):
+    page = f"<body>{MENU}<{tag}><p>{PROSE}</p>{LINKS}<p>{PROSE}</p></{tag}></body>"
+    assert main_text(page) == f"{PROSE.strip()}\n{LINK_LINES}\n{PROSE.strip()}"
+
+
 def test_main_text_of_deep_and_broken_markup():
     assert main_text("<div>" * 3000 + "deep" + "</span>" * 3000) == "deep"
 
@@ -122,3 +152,50 @@ def test_url_rules_and_templates(spark):
     got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, rules).collect()}
     assert got == {i: u[1:] for i, u in enumerate(urls)}
     assert judge_urls(pages.where("false"), rules).count() == 0
+
+
+def plain_verdicts(urls: list[tuple[str, str, bool | None]]) -> dict[tuple[str, str], str]:
+    """Verdicts by templates for (host, path, unwanted), in plain Python."""
+    seen = Counter((h, at, s) for h, p, _ in urls for at, s in enumerate(filter(None, p.split("/"))))
+    siblings = Counter((h, at) for h, at, _ in seen)
+
+    def template(h: str, p: str) -> tuple:
+        n = lambda at, s: seen[h, at, s]
+        fixed = lambda at, s: n(at, s) >= 3 and n(at, s) ** 2 > siblings[h, at]
+        return tuple(s if fixed(at, s) else None for at, s in enumerate(filter(None, p.split("/"))))
+
+    def branch(t: tuple) -> tuple:
+        last = max((at for at, s in enumerate(t) if s is not None), default=-1)
+        return tuple(None if at == last else s for at, s in enumerate(t))
+
+    counts: dict = defaultdict(lambda: [0, 0])
+    for h, p, bad in urls:
+        if bad is not None:
+            t = template(h, p)
+            for key in (("leaf", h, t), ("branch", h, branch(t)), "all"):
+                counts[key][0] += 1
+                counts[key][1] += bad
+    share = lambda key: counts[key][1] / counts[key][0] if counts[key][0] else 0.0
+    purity = lambda key: (counts[key][1] + share("all")) / (counts[key][0] + 1)
+    verdicts = {}
+    for h, p, _ in urls:
+        t = template(h, p)
+        leaf, around = ("leaf", h, t), ("branch", h, branch(t))
+        error = (share(around) * (1 - share(around)) / counts[leaf][0]) ** 0.5 if counts[leaf][0] else 0
+        alone = counts[leaf][0] and abs(share(leaf) - share(around)) > 2 * error
+        verdicts[h, p] = "block" if purity(leaf if alone else around) >= 0.75 else "allow"
+    return verdicts
+
+
+@pytest.mark.parametrize("size", [300, 20_000])
+def test_verdicts_by_templates_equal_a_plain_search(spark, size):
+    draw = random.Random(size)
+    urls = [("one.org", f"/casino/{i}", True) for i in range(size // 100)]  # a section of one percent
+    urls += [("one.org", f"/{draw.choice(['news', 'shop', 'a/b', 'x'])}/{i}", draw.choice([False, None])) for i in range(size)]
+    urls += [("two.org", f"/{draw.randrange(40)}/{draw.choice('abc')}/{draw.randrange(9)}", draw.random() < 0.8) for _ in range(500)]
+    urls += [("two.org", "", True), ("two.org", "/", None), ("", "", None)] * 2
+    rows = [(i, f"http://{h}{p}" if h else None, bad) for i, (h, p, bad) in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    got = {(r.host, r.path): r.verdict for r in judge_urls(pages, [], F.col("bad")).collect()}
+    assert got == plain_verdicts(urls)
+    assert all(verdict == ("block" if path.startswith("/casino/") else "allow") for (host, path), verdict in got.items() if host == "one.org")
