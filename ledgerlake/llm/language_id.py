@@ -15,13 +15,13 @@ in the tasks over whole texts, many documents side by side.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +35,8 @@ WORDS_AT_ONCE = 500_000
 CACHED_WORDS = 300_000
 SCORED_AT_ONCE = 20_000
 
-_not_letters_around = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+#: Marks belong to the letter before them; number signs such as ½ are no letters.
+_not_letters_around = regex.compile(r"^\P{L}+|[^\p{L}\p{M}]+$")
 
 
 def plain(word: str) -> str:

@@ -17,13 +17,21 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import WHITE_SPACE, let, run_hashes, words_of
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages in Latin letters: English, German, French,
+#: Spanish; then Italian, Portuguese, Dutch, Polish, Czech, Swedish, Danish,
+#: Romanian, Turkish, Finnish, Hungarian, Indonesian and Vietnamese.
 STOP_WORDS = (
     "the of and to in is that for it was on are as with be by this at from or an have not which "
     "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an "
     "de la le et les des en un une du que est pour qui dans a par plus pas au sur ne se ce il sont "
-    "el los las y del por con para una su al lo como más o pero sus no si"
+    "el los las y del por con para una su al lo como más o pero sus no si "
+    "di il che è sono della ao os um uma não do da em het een van dat niet zijn op te "
+    "w na z się jest nie że je v že och att det som på er ikke til og și în cu este "
+    "bir ve bu için ile ja on ei että hogy és egy az yang dan itu untuk và của là có"
 ).split()
+#: A character that no word in Latin letters has.  The list can't judge words of
+#: other scripts, so they count as if they were on it.
+OTHER_SCRIPT = r"[\x{0370}-\x{1DFF}\x{2C00}-\x{FAFF}\x{10000}-\x{1FFFF}]"
 REPEATED_RUN = 5
 
 
@@ -77,7 +85,8 @@ def text_measures(text: Column) -> Column:
 
     ``n_words``; ``word_chars``: code points in words; ``n_symbols``:
     characters of ``#*$%&|<>``; ``n_lines``: lines with a word;
-    ``n_dup_lines``: those equal to an earlier one; ``n_stop_words``;
+    ``n_dup_lines``: those equal to an earlier one; ``n_stop_words``: frequent
+    function words and words in other than Latin letters;
     ``n_repeat_words``: words in runs of five that occur twice or more.
     """
     whole = F.coalesce(text, F.lit(""))
@@ -88,7 +97,7 @@ def text_measures(text: Column) -> Column:
         return F.struct(
             F.size(words).alias("n_words"),
             F.char_length(F.array_join(words, "")).alias("word_chars"),
-            F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))).alias("n_stop_words"),
+            F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS) | word.rlike(OTHER_SCRIPT))).alias("n_stop_words"),
             _repeated_words(words).alias("n_repeat_words"),
         )
 

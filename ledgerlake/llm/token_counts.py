@@ -83,7 +83,7 @@ def frequent_pre_tokens(
     """The most frequent pre-tokens among the first ``sample`` documents that
     Spark reads, at most ``most``.  Only a hint for speed."""
     seen: Counter[str] = Counter()
-    for (text,) in docs.select(text_col).where(F.col(text_col).isNotNull()).limit(sample).toLocalIterator():
+    for (text,) in docs.select(text_col).where(F.col(text_col).isNotNull()).limit(sample).collect():
         seen.update(text.split(" "))
     return [pre_token for pre_token, _ in seen.most_common(most)]
 

@@ -58,6 +58,16 @@ def test_quality_keeps_plain_prose_with_all_its_columns(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_quality_of_prose_in_other_languages(spark):
+    prose = {
+        "ru": "В начале лета мы поехали к озеру, где вода ещё была холодной, а лес стоял тихий и светлый",
+        "pl": "Na początku lata pojechaliśmy nad jezioro, woda była jeszcze zimna i las stał cichy, a my nie mieliśmy namiotu",
+        "it": "All'inizio della stagione siamo andati al lago, che era ancora freddo, e il bosco era chiaro con gli uccelli",
+    }
+    docs = spark.createDataFrame(list(prose.items()), "doc_id string, text string")
+    assert judge_quality(docs).where("kept").count() == 3
+
+
 def test_texts_with_a_long_common_run_share_a_kept_hash(spark):
     draw = random.Random(2)
     rows = []
@@ -200,8 +210,8 @@ def test_languages_of_held_out_and_mixed_texts():
     found = language_id.predict([text for _, text in tests], language_id.WordScores(model))
     assert (found["lang"] == [lang for lang, _ in tests]).mean() > 0.97
     long, short = languages(draw, 60)["bb"], languages(draw, 20)["cc"]
-    mixed = language_id.predict([f"{long} {short}", "12 34 !?", None, ""], language_id.WordScores(model))
-    assert mixed["lang"].tolist() == ["bb", "und", "und", "und"]
+    mixed = language_id.predict([f"{long} {short}", "12 34 !?", None, "", "12 ½", "½ ② Ⅷ"], language_id.WordScores(model))
+    assert mixed["lang"].tolist() == ["bb", "und", "und", "und", "und", "und"]
     assert 0.6 < mixed["score"][0] < 0.9 and mixed["score"][1] == 0
     assert (model.transitions.diagonal() > model.transitions.mean(axis=1)).all()
 
