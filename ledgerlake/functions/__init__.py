@@ -5,7 +5,6 @@ from ledgerlake.functions.numeric import (
     nan_to_null,
     parse_number,
     percent_of,
-    round_decimal_sum,
     round_half_up,
     trim_space,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "nan_to_null",
     "parse_number",
     "percent_of",
-    "round_decimal_sum",
     "round_half_up",
     "trim_space",
 ]

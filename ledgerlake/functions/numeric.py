@@ -127,11 +127,6 @@ def exact_total(c: Column | str) -> Column:
     return F.when(F.count(c) > 0, parts + F.coalesce(large, none))
 
 
-def round_decimal_sum(c: Column | str, places: int) -> Column:
-    """Sum of exact decimal products, rounded half away from zero, as double."""
-    return F.round(F.sum(_col(c)), places).cast("double")
-
-
 def percent_of(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """``round(part / whole * 100, places)``; NULL when whole is 0 or NULL."""
     return F.round(F.try_divide(_col(part), _col(whole)) * F.lit(100.0), places)

@@ -20,15 +20,13 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from ledgerlake.functions import exact_sum, round_decimal_sum, round_half_up
-from ledgerlake.functions.numeric import PRODUCT_SCALE, fixed_point_sum
+from ledgerlake.functions import exact_sum, round_half_up
+from ledgerlake.functions.numeric import exact_total, fixed_point_sum
 from ledgerlake.operators.prices import clean_close, resolve_bars
 from ledgerlake.operators.skew import split_hot_keys_join
 
 QUANTITY_SCALE = 9
-VALUE_TYPE = DecimalType(28, 8)
 ATTRIBUTION_COLUMNS = [
     "lot_id",
     "ticker",
@@ -328,44 +326,38 @@ def _held_quantities(positions: DataFrame) -> DataFrame:
     )
 
 
-def _valued_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Held quantity times carried price, as decimals of VALUE_TYPE.
+def _valued_history(held: DataFrame, bars: DataFrame) -> DataFrame:
+    """Held quantity ``_q`` times carried price, as ``_v``.
 
-    Quantities are summed exactly and prices keep all their digits; a product
-    is rounded once, far below a cent, and totals of products are exact, so
-    they don't depend on the order of rows.
+    Quantities are summed exactly and prices keep all their digits; totals of
+    products are exact at 8 places, so they don't depend on the order of rows.
     """
-    held = _held_quantities(positions)
     prices = carried_prices(bars).where(F.col("price").isNotNull()).select(
         "ticker", "date", F.col("price").alias("_p")
     )
     joined = split_hot_keys_join(held, prices, "ticker", ["portfolio_id"])
-    return joined.withColumn("_v", (F.col("_q") * F.col("_p")).cast(VALUE_TYPE))
+    return joined.withColumn("_v", F.col("_q") * F.col("_p"))
 
 
 def portfolio_value_history(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each portfolio's market value on every trading date (today's lots)."""
-    v = _valued_history(positions, bars)
-    g = v.groupBy("portfolio_id", "date").agg(
-        round_decimal_sum("_v", 2).alias("market_value"), F.sum("_n").alias("priced_lots")
+    v = _valued_history(_held_quantities(positions), bars)
+    return v.groupBy("portfolio_id", "date").agg(
+        F.round(exact_total("_v"), 2).cast("double").alias("market_value"), F.sum("_n").alias("priced_lots")
     )
-    return g.select("portfolio_id", "date", "market_value", "priced_lots")
 
 
 def sector_exposure_history(positions: DataFrame, bars: DataFrame, securities: DataFrame) -> DataFrame:
     """Per portfolio, date and sector: value and share of the valued history.
 
     ``securities`` is one record per ticker (the security dimension); lots
-    of unknown tickers fall under a NULL sector.  The valued history is
-    joined once: sector sums are kept as exact decimals, and the portfolio
-    total of a date is the exact sum of its sector sums.
+    of unknown tickers fall under a NULL sector.  Sectors are attached to the
+    holdings before dates are.  Sector sums are kept as exact decimals, and the
+    portfolio total of a date is the exact sum of its sector sums.
     """
-    v = _valued_history(positions, bars)
-    sectors = securities.select("ticker", "sector")
+    held = _held_quantities(positions).join(securities.select("ticker", "sector"), "ticker", "left")
     by_sector = (
-        v.join(sectors, "ticker", "left")
-        .groupBy("portfolio_id", "date", "sector")
-        .agg(F.sum("_v").alias("_s"))
+        _valued_history(held, bars).groupBy("portfolio_id", "date", "sector").agg(exact_total("_v").alias("_s"))
     )
     total = F.sum("_s").over(Window.partitionBy("portfolio_id", "date"))
     out = by_sector.select(
