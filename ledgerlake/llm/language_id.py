@@ -32,7 +32,7 @@ WEIGHT_BITS = 17
 WEIGHT_ROWS = 1 << WEIGHT_BITS
 SEQUENCE_WORDS = 24
 WORDS_AT_ONCE = 500_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 SCORED_AT_ONCE = 20_000
 
 #: Marks belong to the letter before them; number signs such as ½ are no letters.
