@@ -21,7 +21,10 @@ WINDOW = 4
 POSITION_BITS = 24
 LAST_POSITION = (1 << POSITION_BITS) - 1
 #: Ids in a row whose texts one task brings together.
-SPAN = 1024
+SPAN_BITS = 10
+SPAN = 1 << SPAN_BITS
+#: Most spans that one task puts in order.
+ONE_TASK = 1_000_000
 
 
 def fingerprint(text: Column) -> Column:
@@ -72,42 +75,69 @@ def digest(fingerprint: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(i), fingerprint)), 16, "0") for i in (1, 2))))
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _following(spans: DataFrame, width: int, one_task: int) -> DataFrame:
+    """Every number ``span`` of a table without repeats and the next greater one
+    in it, ``following``; NULL for the greatest.
+
+    ``width`` is the greatest number less the least.  Up to ``one_task`` numbers
+    are ordered at once; a wider table is cut into groups of SPAN numbers, of
+    which only the groups that occur are put in order, in the same way.
+    """
+    if width <= one_task:
+        return spans.select("span", F.lead("span").over(Window.orderBy("span")).alias("following"))
+    grouped = spans.select("span", F.shiftright("span", SPAN_BITS).alias("group"))
+    groups = grouped.groupBy("group").agg(F.min("span").alias("least"))
+    order = _following(groups.select(F.col("group").alias("span")), (width >> SPAN_BITS) + 1, one_task)
+    after = order.join(groups.withColumnRenamed("group", "following"), "following").select(
+        F.col("span").alias("group"), F.col("least").alias("in_next_group")
+    )
+    within = F.lead("span").over(Window.partitionBy("group").orderBy("span"))
+    return (
+        grouped.withColumn("in_group", within)
+        .join(after, "group", "left")
+        .select("span", F.coalesce("in_group", "in_next_group").alias("following"))
+    )
+
+
+def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", one_task: int = ONE_TASK) -> DataFrame:
     """``id``, ``text``, ``next_text`` and the fingerprints ``own`` and
     ``next`` of both, where the next document has the next smaller id and the
     last one is followed by the first.  ``id_col`` holds whole numbers; rows
-    without one have no place in the order and are left out.
+    without one have no place in the order, and an empty text as their next.
 
-    Texts are shuffled once, in spans of SPAN ids.  The first document of a
-    span also goes to the span before it; only one short row per span is
-    ordered as a whole.
+    Texts are shuffled once, in spans of SPAN ids.  After that only the first
+    text of every span moves, to the span before it.
     """
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     rows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        (F.col(id_col) - F.pmod(F.col(id_col), F.lit(SPAN))).cast("long").alias("span"),
+        F.col(id_col).alias("id"), text, F.shiftright(F.col(id_col).cast("long"), SPAN_BITS).alias("span")
+    )
+    least, greatest = rows.agg(F.min("span"), F.max("span")).first()
+    spans = _following(rows.select("span").distinct(), (greatest or 0) - (least or 0), one_task)
+    dealt = rows.repartition("span")
+    first = F.min(F.struct(F.bitwise_not(F.col("id").cast("long")), "text"))["text"]
+    firsts = (
+        dealt.groupBy("span")
+        .agg(first.alias("first_text"))
+        .join(spans, "span")
+        .select(F.coalesce("following", F.lit(least)).alias("before"), "first_text")
+        .withColumn("first_own", fingerprint(F.col("first_text")))
+    )
+    order = Window.partitionBy("span").orderBy(F.desc("id"), "text")
+    within = dealt.select("*", fingerprint(F.col("text")).alias("own")).select(
+        "*", F.lead("text").over(order).alias("later_text"), F.lead("own").over(order).alias("later")
+    )
+    ordered = within.join(
+        firsts, (F.col("span") == F.col("before")) & F.col("later_text").isNull(), "left"
+    ).select(
+        "id", "text", "own",
+        F.coalesce("later_text", "first_text").alias("next_text"), F.coalesce("later", "first_own").alias("next"),
     )
-    spans = rows.groupBy("span").agg(F.max("id").alias("first_id"))
-    whole = Window.orderBy("span")
-    before = spans.select(
-        "span",
-        "first_id",
-        F.coalesce(
-            F.lead("span").over(whole),
-            F.min("span").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        ).alias("before"),
+    alone = docs.where(F.col(id_col).isNull()).select(F.col(id_col).alias("id"), text)
+    return ordered.unionByName(
+        alone.select("*", fingerprint(F.col("text")).alias("own"), F.lit("").alias("next_text"))
+        .withColumn("next", fingerprint(F.col("next_text")))
     )
-    place = lambda copy, span: F.struct(F.lit(copy).alias("copy"), F.col(span).alias("span"))
-    copies = F.when(
-        F.col("id") == F.col("first_id"), F.array(place(False, "span"), place(True, "before"))
-    ).otherwise(F.array(place(False, "span")))
-    dealt = rows.join(before, "span").select("id", "text", F.inline(copies)).repartition("span")
-    order = Window.partitionBy("span").orderBy("copy", F.desc("id"), "text")
-    own = dealt.select("*", fingerprint(F.col("text")).alias("own"))
-    return own.select(
-        "id", "text", "own", "copy",
-        F.lead("text").over(order).alias("next_text"), F.lead("own").over(order).alias("next"),
-    ).where(~F.col("copy")).drop("copy")
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

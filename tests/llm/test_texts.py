@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm import jobs, language_id, near_duplicates
-from ledgerlake.llm.fingerprints import RUN, WINDOW, compare_with_edits, fingerprint, likeness, positions
+from ledgerlake.llm.fingerprints import RUN, WINDOW, compare_with_edits, fingerprint, likeness, positions, with_next
 from ledgerlake.llm.near_duplicates import near_duplicate_groups
 from ledgerlake.llm.quality_rules import judge_quality, keep_good
 
@@ -100,15 +100,17 @@ def test_fingerprints_of_edited_texts(odd_docs, no_docs):
 
 
 def test_the_next_document_is_found_across_spans(spark):
-    ids = [0, 5, 1023, 1024, 5000, 9_000_000_000]
-    docs = spark.createDataFrame([(i, f"text of number {i} " * 3) for i in ids], "doc_id long, text string")
-    text = {r.doc_id: r.text for r in docs.collect()}
+    draw = random.Random(3)
+    ids = [-(2**63), -5000, -1, 0, 5, 1023, 1024, 5000, 9_000_000_000, 2**63 - 1, *(draw.getrandbits(62) for _ in range(90))]
+    docs = spark.createDataFrame([(i, f"text of number {i}") for i in [*ids, None, None]], "doc_id long, text string")
     order = sorted(ids, reverse=True)
-    for doc, following in zip(order, order[1:] + order[:1]):
-        half = len(text[doc]) // 2
-        edited = text[doc][: len(text[doc]) - half] + text[following][:half]
-        got = compare_with_edits(docs).where(F.col("doc_id") == doc).first()
-        assert got.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    expected = {(i, f"text of number {after}") for i, after in zip(order, order[1:] + order[:1])}
+    for one_task in (1, 2**62):
+        rows = with_next(docs, one_task=one_task).collect()
+        assert {(r.id, r.next_text) for r in rows if r.id is not None} == expected
+        assert [(r.text, r.next_text, r.next) for r in rows if r.id is None] == [("text of number None", "", [])] * 2
+        own = {r.text: r.own for r in rows}
+        assert all(r.next == own[r.next_text] for r in rows if r.next_text) and len(rows) == len(docs.collect())
 
 
 def plain_components(texts: dict[int, str | None]) -> dict[int, int]:
