@@ -109,9 +109,9 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", o
     text of every span moves, to the span before it.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    rows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), text, F.shiftright(F.col(id_col).cast("long"), SPAN_BITS).alias("span")
-    )
+    # Never NULL, so that no join adds a filter of its own and both uses share one shuffle.
+    span = F.coalesce(F.shiftright(F.col(id_col).cast("long"), SPAN_BITS), F.lit(0)).alias("span")
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), text, span)
     least, greatest = rows.agg(F.min("span"), F.max("span")).first()
     spans = _following(rows.select("span").distinct(), (greatest or 0) - (least or 0), one_task)
     dealt = rows.repartition("span")
