@@ -111,7 +111,7 @@ def value_restatements(trades: DataFrame, bars: DataFrame) -> DataFrame:
     schema = "month_end date, portfolio_id string, reported_value double, restated_value double"
     if first is None or last_month < first:
         return bars.sparkSession.createDataFrame([], schema)
-    hot = [ticker for ticker in hot_keys(trades, "ticker") if ticker is not None]
+    hot = hot_keys(trades, "ticker")
 
     changes = _ledger(trades).withColumn("month", F.greatest("month", F.lit(first))).where(F.col("month") <= last_month)
     changes = changes.groupBy(*POSITION, "month").agg(F.sum("reported").alias("reported"), F.sum("restated").alias("restated"))
