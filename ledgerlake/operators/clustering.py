@@ -3,7 +3,7 @@
 ``ticker_correlation_clusters`` links tickers whose daily returns are highly
 correlated and reports the connected groups.  The correlation matrix is
 computed in blocks: tickers are hashed into blocks of bounded size, each
-block's returns are sent to every block pair it belongs to, and one task per
+ticker's returns go as one row to every block pair it belongs to, and one task per
 block pair computes the pairwise-complete correlations of its tickers with
 array arithmetic, returning one link for each connected ticker.  No row per ticker pair
 is ever produced, and the memory of a task is bounded by the block size.
@@ -28,7 +28,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerlake.functions import parse_number
 from ledgerlake.operators.graphs import connected_components, local_components
 
-BLOCK_SIZE = 256
+#: Tickers of a block.  Every series is sent to as many tasks as there are blocks;
+#: a task holds some ten matrices of a block's tickers squared (8 bytes each).
+BLOCK_SIZE = 2048
 LINK_SCHEMA = StructType([StructField("src", StringType()), StructField("dst", StringType())])
 
 
@@ -37,15 +39,16 @@ def _linked_pairs(min_days: int, threshold: float):
     by correlations that pass."""
 
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
-        first_block = pdf.groupby("ticker")["block"].first()
-        left_block, right_block = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-        left = [t for t in wide.columns if first_block[t] == left_block]
-        right = [t for t in wide.columns if first_block[t] == right_block]
-        if not left or not right:
+        pdf = pdf.sort_values("ticker", ignore_index=True)
+        tickers, blocks = pdf["ticker"].to_numpy(), pdf["block"].to_numpy()
+        days, at = np.unique(np.concatenate(pdf["days"].to_list()), return_inverse=True)
+        wide = np.full((len(days), len(pdf)), np.nan)
+        wide[at, np.repeat(np.arange(len(pdf)), pdf["days"].map(len))] = np.concatenate(pdf["returns"].to_list())
+        in_left, in_right = blocks == pdf["bi"].iloc[0], blocks == pdf["bj"].iloc[0]
+        left, right = tickers[in_left], tickers[in_right]
+        if not len(left) or not len(right):
             return pd.DataFrame({"src": [], "dst": []})
-        a = wide[left].to_numpy(dtype=float)
-        b = wide[right].to_numpy(dtype=float)
+        a, b = wide[:, in_left], wide[:, in_right]
         ma, mb = ~np.isnan(a), ~np.isnan(b)
         xa, xb = np.where(ma, a, 0.0), np.where(mb, b, 0.0)
         fa, fb = ma.astype(float), mb.astype(float)
@@ -61,7 +64,7 @@ def _linked_pairs(min_days: int, threshold: float):
         i, j = np.nonzero(ok)
         names = np.array(sorted({*left, *right}), dtype=object)
         linked = np.zeros((len(names), len(names)), bool)
-        src, dst = (np.searchsorted(names, np.array(side, dtype=object)[at]) for side, at in ((left, i), (right, j)))
+        src, dst = (np.searchsorted(names, side[at]) for side, at in ((left, i), (right, j)))
         linked[src, dst] = linked[dst, src] = True
         first = local_components(linked)
         other = np.flatnonzero(first != np.arange(len(names)))
@@ -70,24 +73,32 @@ def _linked_pairs(min_days: int, threshold: float):
     return link
 
 
-def correlation_links(returns: DataFrame, min_days: int = 120, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """(eligible tickers, linked pairs src < dst) from a daily-returns table."""
-    r = returns.where(F.col("daily_return_pct").isNotNull()).select(
-        "ticker", "date", F.col("daily_return_pct").alias("r")
-    )
-    eligible = r.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_days).select("ticker")
-    tickers = eligible.count()
-    blocks = max(1, math.ceil(tickers / BLOCK_SIZE))
-    rows = r.join(eligible, "ticker", "left_semi").withColumn(
-        "block", (F.abs(F.xxhash64("ticker")) % F.lit(blocks)).cast("int")
+def return_series(returns: DataFrame, min_days: int) -> DataFrame:
+    """One row per ticker with ``min_days`` returns or more: their ``days`` and ``returns``."""
+    known = F.struct(F.unix_date("date").alias("day"), F.col("daily_return_pct").alias("r"))
+    return (
+        returns.where("daily_return_pct IS NOT NULL AND ticker IS NOT NULL")
+        .groupBy("ticker")
+        .agg(F.collect_list(known).alias("_known"))
+        .where(F.size("_known") >= min_days)
+        .select("ticker", F.col("_known.day").alias("days"), F.col("_known.r").alias("returns"))
     )
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
-    spread = rows.select("*", other).select(
-        "ticker", "date", "r", "block",
-        F.least("block", "_other").alias("bi"), F.greatest("block", "_other").alias("bj"),
+
+
+def block_pairs(series: DataFrame, blocks: int) -> DataFrame:
+    """Every ticker's row once for each pair of blocks (``bi``, ``bj``) that its own ``block`` is in."""
+    own = series.withColumn("block", (F.abs(F.xxhash64("ticker")) % F.lit(blocks)).cast("int"))
+    return own.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        *own.columns, F.least("block", "_other").alias("bi"), F.greatest("block", "_other").alias("bj")
     )
+
+
+def correlation_links(returns: DataFrame, min_days: int = 120, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """(eligible tickers, linked pairs src < dst) from a daily-returns table."""
+    series = return_series(returns, min_days).checkpoint()
+    spread = block_pairs(series, max(1, math.ceil(series.count() / BLOCK_SIZE)))
     links = spread.groupBy("bi", "bj").applyInPandas(_linked_pairs(min_days, threshold), LINK_SCHEMA)
-    return eligible, links
+    return series.select("ticker"), links
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:

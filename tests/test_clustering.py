@@ -58,6 +58,12 @@ def test_small_blocks_give_the_same_links(spark, returns, monkeypatch):
     assert big == small
 
 
+def test_a_ticker_is_one_row_for_each_block(returns):
+    series = clustering.return_series(returns, 120)
+    tickers = returns.groupBy("ticker").agg(F.count("daily_return_pct").alias("n")).where("n >= 120").count()
+    assert clustering.block_pairs(series, 3).count() == 3 * tickers
+
+
 def test_regimes_cover_eligible_tickers_and_repeat(returns):
     a = clustering.return_regime_clusters(returns, k=4).toPandas().set_index("ticker")
     b = clustering.return_regime_clusters(returns, k=4).toPandas().set_index("ticker")
