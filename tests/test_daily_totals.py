@@ -69,6 +69,7 @@ def test_periods_of_one_ticker(spark):
     [
         jobs.portfolio_value_history_job,
         jobs.sector_exposure_history_job,
+        jobs.currency_return_effect_job,
     ],
 )
 def test_no_row_per_holding_and_date_is_shuffled(spark, small_dir, job):
