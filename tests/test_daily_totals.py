@@ -67,6 +67,9 @@ def test_periods_of_one_ticker(spark):
 @pytest.mark.parametrize(
     "job",
     [
+        jobs.performance_preview_job,
+        jobs.portfolio_overview_job,
+        jobs.historical_var_job,
         jobs.portfolio_value_history_job,
         jobs.sector_exposure_history_job,
         jobs.currency_return_effect_job,
