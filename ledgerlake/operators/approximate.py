@@ -20,9 +20,15 @@ DISTINCT_RSD = 0.01
 
 
 def approx_holders_per_ticker(holdings: DataFrame) -> DataFrame:
-    """Per ticker: exact lot count and approximate distinct portfolios."""
+    """Per ticker: exact lot count and approximate distinct portfolios.
+
+    A sketch takes 13 KB, so rows are shuffled by ticker first: otherwise every
+    task that reads lots would hold, and send, a sketch of nearly every ticker.
+    """
     return (
         holdings.where(F.col("ticker").isNotNull())
+        .select("ticker", "portfolio_id")
+        .repartition("ticker")
         .groupBy("ticker")
         .agg(
             F.count(F.lit(1)).alias("lots"),
