@@ -1,4 +1,9 @@
-"""Holdings reports: who holds what, concentration, P&L and exposure cubes."""
+"""Holdings reports: who holds what, concentration, P&L and exposure cubes.
+
+A portfolio's lots are mostly of different tickers and lie in many files, so
+adding them up where they are read would combine hardly any rows, but hold most
+of them in memory.  Totals by such keys therefore shuffle the lots first.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +21,8 @@ def ticker_holders(positions: DataFrame) -> DataFrame:
     first, so a ticker held by a large share of all lots is spread over many
     tasks before the final count.
     """
-    return positions.groupBy("ticker").agg(
+    lots = positions.select("ticker", "portfolio_id", "quantity", "market_value")
+    return lots.repartition("ticker", "portfolio_id").groupBy("ticker").agg(
         F.countDistinct("portfolio_id").alias("portfolios"),
         F.count(F.lit(1)).alias("lots"),
         exact_sum("quantity", PRODUCT_SCALE).alias("net_quantity"),
