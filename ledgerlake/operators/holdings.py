@@ -33,8 +33,10 @@ def ticker_holders(positions: DataFrame) -> DataFrame:
 def pnl_by_sector(positions: DataFrame, securities: DataFrame) -> DataFrame:
     """Unrealised P&L per portfolio and sector (unknown tickers: NULL sector)."""
     sectors = securities.select("ticker", "sector")
-    joined = positions.join(sectors, "ticker", "left")
-    return joined.groupBy("portfolio_id", "sector").agg(
+    joined = positions.join(sectors, "ticker", "left").select(
+        "portfolio_id", "sector", "cost_basis", "market_value", "unrealized_pnl"
+    )
+    return joined.repartition("portfolio_id", "sector").groupBy("portfolio_id", "sector").agg(
         F.count(F.lit(1)).alias("lots"),
         exact_sum("cost_basis").alias("cost_basis"),
         exact_sum("market_value").alias("market_value"),
