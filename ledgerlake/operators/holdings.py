@@ -47,7 +47,8 @@ def pnl_by_sector(positions: DataFrame, securities: DataFrame) -> DataFrame:
 def _ticker_weights(weights: DataFrame) -> DataFrame:
     """Weights and values per portfolio and ticker, lots merged (exact)."""
     kept = weights.where(F.col("portfolio_id").isNotNull() & F.col("weight_pct").isNotNull())
-    return kept.groupBy("portfolio_id", "ticker").agg(
+    lots = kept.select("portfolio_id", "ticker", "weight_pct", "market_value")
+    return lots.repartition("portfolio_id").groupBy("portfolio_id", "ticker").agg(
         exact_sum("weight_pct").alias("weight_pct"), exact_sum("market_value").alias("market_value")
     )
 
