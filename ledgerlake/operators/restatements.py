@@ -40,7 +40,8 @@ def _known_in(date: Column, written: Column) -> Column:
 
 def _ledger(trades: DataFrame) -> DataFrame:
     """Units by position and month: how they change as reported and as restated."""
-    records = trades.dropDuplicates(["trade_id", "recorded_at"])
+    # One shuffle serves both steps, and no task sorts all records of the files it reads.
+    records = trades.repartition("trade_id").dropDuplicates(["trade_id", "recorded_at"])
     replaced = F.lead("recorded_at").over(Window.partitionBy("trade_id").orderBy("recorded_at"))
     versions = records.withColumn("_replaced", replaced).where(is_usable()).where("ticker IS NOT NULL")
     units = F.when(F.upper("side") == "BUY", F.col("quantity").cast(UNITS)).otherwise(-F.col("quantity").cast(UNITS))
