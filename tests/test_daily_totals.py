@@ -80,3 +80,14 @@ def test_no_row_per_holding_and_date_is_shuffled(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan
     assert not re.search(r"hashpartitioning\(portfolio_id#\d+, date#", plan)
+
+
+def test_lots_are_valued_once(spark, book):
+    """Portfolios and tickers are counted in the rows named for it: reading the
+    valued lots before the result is read would raise an error here."""
+    held, values = book
+    once = held.where(F.expr("raise_error('read too early') IS NULL"))
+    totals.daily_totals(once, values, values, "w", ["v"], totals.PERCENT, book=held.select("portfolio_id", "ticker"))
+    got = totals.daily_totals(held, values, values, "w", ["v"], totals.PERCENT, book=held)
+    want = totals.daily_totals(held, values, values, "w", ["v"], totals.PERCENT)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
